@@ -21,7 +21,7 @@ from aeolus.schemas import (
 )
 
 
-def run_timestamp(at: dt.datetime | str | None = None) -> Column:
+def run_timestamp(at: dt.datetime | str | Column | None = None) -> Column:
     """The load time of a run: ``at`` when given, else the query's start time.
 
     ``current_timestamp()`` is folded to a single value per query, so every
@@ -29,6 +29,8 @@ def run_timestamp(at: dt.datetime | str | None = None) -> Column:
     """
     if at is None:
         return F.current_timestamp()
+    if isinstance(at, Column):
+        return at
     return F.lit(at).cast("timestamp")
 
 
@@ -144,7 +146,8 @@ def hourly_document(docs: DataFrame, city: str = "Athens",
         F.col("timezone").cast("string").alias("timezone"),
         F.coalesce(F.col("start_date").cast("string"), F.lit("unknown")).alias("start_date"),
         F.coalesce(F.col("end_date").cast("string"), F.lit("unknown")).alias("end_date"),
-        F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("retrieved_at"),
+        F.date_format(F.to_utc_timestamp(when, F.current_timezone()),
+                      "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("retrieved_at"),
     )
     hourly = F.col("hourly")
     times = F.coalesce(hourly.getField("time"), F.array().cast("array<string>"))

@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 
 from aeolus.functions.columns import period_start
 
-EPOCH = F.lit("1970-01-01").cast("date")
-
-
 def day_number(date: str | Column = "date") -> Column:
     """Days since 1970-01-01, for calendar-day range frames."""
-    return F.datediff(F.col(date) if isinstance(date, str) else date, EPOCH)
+    return F.unix_date(F.col(date) if isinstance(date, str) else date)
 
 
 def period_means(df: DataFrame, keys: list[str], measures: list[str], grain: str,

@@ -145,3 +145,7 @@ FROM results""")
 
 LAYER_CONTRACT_CHECKS_SQL = with_views(LAYER_VIEWS, "\nUNION ALL ".join(
     suite_select(contract_suite(layer), layer) for layer in LAYER_COLUMNS))
+
+#: Two runs, each holding both checkpoints' rows under its run id.
+QUALITY_RESULTS_HISTORY_SQL = with_views(LAYER_VIEWS + [f"results AS ({_ALL_RESULTS})"], """
+SELECT run_id, results.* FROM results, (VALUES ('r1'), ('r2')) runs(run_id)""")

@@ -120,3 +120,11 @@ CHECK_RESULT = T.StructType([
     T.StructField("element_count", T.LongType()),
     T.StructField("unexpected_count", T.LongType()),
 ])
+
+
+def extended(schema: T.StructType, *fields: tuple[str, str]) -> T.StructType:
+    """A copy of ``schema`` with extra ``(name, ddl type)`` fields appended."""
+    out = T.StructType(list(schema.fields))
+    for name, ddl in fields:
+        out = out.add(name, ddl)
+    return out

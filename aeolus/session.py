@@ -80,3 +80,33 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED_FLAG = "spark.aeolus.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    The package is zipped once per application and registered with
+    ``addPyFile``, which distributes it to every executor, so Arrow UDFs and
+    transports defined here can be unpickled on the workers.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import zipfile
+
+    import aeolus
+
+    package_dir = os.path.dirname(os.path.abspath(aeolus.__file__))
+    parent = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="aeolus-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
