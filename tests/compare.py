@@ -31,7 +31,7 @@ def norm(v, digits: int = 9):
             return "NaN"
         if math.isinf(v):
             return v
-        return float(f"{round(v, 6):.{digits}g}") + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,6 +45,34 @@ def norm(v, digits: int = 9):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 2)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=0.0)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_multisets(left: list, right: list) -> bool:
+    """Rows left over after exact matching pair up within float tolerance."""
+    if len(left) != len(right):
+        return False
+    def key(row):
+        return repr(_coarse(row))
+
+    return all(_close(a, b) for a, b in zip(sorted(left, key=key), sorted(right, key=key)))
+
+
 def spark_rows(df, skip: tuple[str, ...] = ()):
     cols = [c for c in df.columns if c not in skip]
     return cols, [tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
@@ -64,7 +92,8 @@ def assert_same(df, con, sql: str, skip: tuple[str, ...] = ()) -> int:
     d_cols, d_rows = duck_rows(con, sql, skip)
     assert s_cols == d_cols, (s_cols, d_cols)
     cs, cd = Counter(s_rows), Counter(d_rows)
-    if cs != cd:
+    if cs != cd and not _close_multisets(list((cs - cd).elements()),
+                                         list((cd - cs).elements())):
         only_s = list((cs - cd).elements())[:5]
         only_d = list((cd - cs).elements())[:5]
         raise AssertionError(f"{len(s_rows)} spark rows vs {len(d_rows)} sql rows;"
