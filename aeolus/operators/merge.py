@@ -37,7 +37,10 @@ def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
     reads the files it is replacing, and a restart simply merges again.
     """
     current = read_layer(spark, path, fmt)
-    combined = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    merged = latest_by_key(combined, keys, order).checkpoint()
+    if current is None:
+        merged = latest_by_key(updates, keys, order)
+    else:
+        combined = current.select(*updates.columns).unionByName(updates)
+        merged = latest_by_key(combined, keys, order).checkpoint()
     write_layer(merged, path, fmt)
     return read_layer(spark, path, fmt)

@@ -352,13 +352,10 @@ def mobility_area_clusters(spark: SparkSession, tables: str, k: int = 4,
     wide = monthly.groupBy("sub_region_1").pivot("_month", months).agg(
         *[F.first(c).alias(c) for c in MOBILITY_PCT])
     profile = wide.join(overall, "sub_region_1")
-    features = []
-    for m in months:
-        for c in MOBILITY_PCT:
-            name = f"{m}_{c}"
-            profile = profile.withColumn(
-                name, F.coalesce(F.col(name), F.col(f"_all_{c}"), F.lit(0.0)))
-            features.append(name)
+    filled = [F.coalesce(F.col(f"`{m}_{c}`"), F.col(f"_all_{c}"), F.lit(0.0)).alias(f"{m}_{c}")
+              for m in months for c in MOBILITY_PCT]
+    profile = profile.select("sub_region_1", "days", *filled)
+    features = [f"{m}_{c}" for m in months for c in MOBILITY_PCT]
     # One row per area: cut the aggregation lineage (reliably, in the shared
     # checkpoint folder) so each k-means iteration scans the profiles only.
     shared_root(spark)
