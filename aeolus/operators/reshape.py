@@ -154,3 +154,25 @@ def hourly_document(docs: DataFrame, city: str = "Athens",
     data = F.transform(times, lambda t, i: F.struct(
         t.alias("time"), *[F.get(hourly.getField(v), i).alias(v) for v in variables]))
     return docs.select("doc_id", metadata.alias("metadata"), data.alias("data"))
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """One row: the number of nulls in each column, under that column's name.
+
+    NaN is a value, not null. All counts come from one aggregate (one scan).
+    """
+    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+
+
+def preview(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFrame:
+    """Up to ``n`` rows; in ``order_by`` order, numbered from 1, when given.
+
+    An ordered preview is a per-task top-n plus one merge of at most ``n``
+    rows per task, never a full sort; numbering then runs over those rows.
+    """
+    from pyspark.sql import Window
+
+    if not order_by:
+        return df.limit(n)
+    top = df.orderBy(*order_by).limit(n)
+    return top.withColumn("row_number", F.row_number().over(Window.orderBy(*order_by)))

@@ -6,11 +6,12 @@ import logging
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeolus.operators.merge import latest_by_key, merge_latest
+from aeolus.operators.reshape import null_profile, silver_mobility_rows
 from aeolus.plans.weather import GOLD_NAMESPACE, null_counts
 from aeolus.plans.workload import Workload
 from aeolus.schemas import MOBILITY_PCT, MOBILITY_REPORT, MOBILITY_REPORT_COLUMNS, extended
@@ -46,8 +47,6 @@ def silver_mobility_transform(spark: SparkSession, tables: str) -> DataFrame:
 
     The bronze null profile is observed on the same pass as the silver write.
     """
-    from pyspark.sql import Observation
-    from aeolus.operators.reshape import silver_mobility_rows
 
     w = Workload(spark, tables)
     bronze = w.bronze_mobility
@@ -69,8 +68,7 @@ def gold_mobility_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 def mobility_null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """One row: nulls per bronze mobility column (empty text is not null)."""
-    bronze = Workload(spark, tables).bronze_mobility
-    return bronze.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in bronze.columns])
+    return null_profile(Workload(spark, tables).bronze_mobility)
 
 
 #: Revision order within a (place, day): landing time, then report file, then

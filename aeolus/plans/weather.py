@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.columns import round_half_away
 from aeolus.operators.lookup import UNKNOWN_REGION, assign_region, bounded_broadcast
-from aeolus.operators.reshape import conform_weather, explode_daily, silver_weather_rows
+from aeolus.operators.reshape import (
+    conform_weather,
+    explode_daily,
+    null_profile,
+    preview,
+    silver_weather_rows,
+)
 from aeolus.plans.workload import Workload, bronze_weather
 from aeolus.schemas import DAILY_MEASURES, SILVER_MEASURES, SILVER_WEATHER_COLUMNS
 from aeolus.session import work_root
@@ -79,9 +85,7 @@ def explode_daily_series_padded(spark: SparkSession, tables: str) -> DataFrame:
 
 def weather_null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """One row: the number of nulls in each silver weather column."""
-    w = Workload(spark, tables)
-    return w.silver_weather.agg(*[F.count_if(F.col(c).isNull()).alias(c)
-                                  for c in SILVER_WEATHER_COLUMNS])
+    return null_profile(Workload(spark, tables).silver_weather)
 
 
 def assign_region_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,9 +228,7 @@ def preview_rows(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """
     w = Workload(spark, tables)
     keys = ["latitude", "longitude", "date", *SILVER_MEASURES, "region", "sub_region"]
-    top = w.gold_weather.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
-    ranked = top.withColumn("row_number", F.row_number().over(
-        Window.orderBy(*[F.col(k).asc_nulls_first() for k in keys])))
+    ranked = preview(w.gold_weather, n, [F.col(k).asc_nulls_first() for k in keys])
     return ranked.select("row_number", *SILVER_WEATHER_COLUMNS, "region", "sub_region")
 
 

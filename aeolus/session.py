@@ -88,9 +88,12 @@ _SHIPPED_FLAG = "spark.aeolus.package.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 
-    The package is zipped once per application and registered with
-    ``addPyFile``, which distributes it to every executor, so Arrow UDFs and
-    transports defined here can be unpickled on the workers.
+    The package is zipped once per application into the work folder and
+    registered with ``addPyFile``, which distributes it to every executor,
+    so Arrow UDFs and transports defined here can be unpickled on the
+    workers. When the work folder is not on a file system this process can
+    write to directly, the package is expected on the executors already
+    (installed, or passed with ``--py-files``).
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
@@ -98,10 +101,14 @@ def ship_package(spark: SparkSession) -> None:
 
     import aeolus
 
+    folder = local_path(work_root(spark))
+    if folder is None:
+        spark.conf.set(_SHIPPED_FLAG, "true")
+        return
+    os.makedirs(folder, exist_ok=True)
     package_dir = os.path.dirname(os.path.abspath(aeolus.__file__))
     parent = os.path.dirname(package_dir)
-    handle, archive = tempfile.mkstemp(prefix="aeolus-", suffix=".zip")
-    os.close(handle)
+    archive = os.path.join(folder, f"aeolus-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
