@@ -185,8 +185,9 @@ SELECT location_id, name,
 FROM places
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND end_date >= start_date"""
 
-_USABLE = ("(status = 200 AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT' "
-           "AND list_contains(json_keys(body), 'daily'), false))")
+_USABLE = ("(status = 200 AND CASE WHEN NOT coalesce(json_valid(body), false) THEN false "
+           "WHEN json_type(body) <> 'OBJECT' THEN false "
+           "ELSE list_contains(json_keys(body), 'daily') END)")
 
 LAND_WEATHER_RESPONSES_SQL = f"""
 SELECT region_key, location_id, response_id, requested_at, body FROM (
@@ -232,3 +233,22 @@ UNION ALL SELECT 'silver_mobility', count(*) FROM silver_mobility
 UNION ALL SELECT 'gold_weather', count(*) FROM gold_weather
 UNION ALL SELECT 'gold_mobility', count(*) FROM silver_mobility""")
 
+
+_DOCUMENT_JSON_TYPE = (
+    '{"latitude": "DOUBLE", "longitude": "DOUBLE", "generationtime_ms": "DOUBLE", '
+    '"utc_offset_seconds": "BIGINT", "timezone": "VARCHAR", "timezone_abbreviation": "VARCHAR", '
+    '"elevation": "DOUBLE", "daily_units": {'
+    + ", ".join(f'"{f}": "VARCHAR"' for f in _ARRAYS)
+    + '}, "daily": {"time": ["VARCHAR"], '
+    + ", ".join(f'"{m}": ["DOUBLE"]' for m in DAILY_MEASURES) + "}}")
+
+WEATHER_JSON_ROUNDTRIP_SQL = f"""
+SELECT response_id, d.latitude, d.longitude, d.generationtime_ms, d.utc_offset_seconds,
+       d.timezone, d.timezone_abbreviation, d.elevation, d.daily_units, d.daily,
+       CASE WHEN NOT parsed THEN body END AS corrupt_record
+FROM (SELECT response_id, body, parsed,
+             CASE WHEN parsed THEN from_json(body, '{_DOCUMENT_JSON_TYPE}') END AS d
+      FROM (SELECT response_id, body,
+                   CASE WHEN NOT coalesce(json_valid(body), false) THEN false
+                        ELSE json_type(body) = 'OBJECT' END AS parsed
+            FROM api_responses WHERE status = 200) r) t"""

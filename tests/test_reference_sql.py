@@ -45,6 +45,7 @@ CASES = {
     "plan_fetch_requests": (fetch.plan_fetch_requests, WS.PLAN_FETCH_REQUESTS_SQL),
     "land_weather_responses": (fetch.land_weather_responses, WS.LAND_WEATHER_RESPONSES_SQL),
     "fetch_status_report": (fetch.fetch_status_report, WS.FETCH_STATUS_REPORT_SQL),
+    "weather_json_roundtrip": (fetch.weather_json_roundtrip, WS.WEATHER_JSON_ROUNDTRIP_SQL),
     "layer_refresh_run": (refresh.layer_refresh_run, WS.LAYER_REFRESH_RUN_SQL),
     "bronze_mobility_ingest": (mobility.bronze_mobility_ingest, MO.BRONZE_MOBILITY_INGEST_SQL),
     "silver_mobility_transform": (mobility.silver_mobility_transform,

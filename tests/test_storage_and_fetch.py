@@ -13,7 +13,7 @@ from aeolus.operators.merge import latest_by_key, merge_latest
 from aeolus.plans.fetch import fetch_documents, newest_usable_documents, usable_response
 from aeolus.schemas import WEATHER_DOCUMENT
 from aeolus.sources.files import discover_files, read_csv, read_json_documents, write_csv
-from aeolus.sources.files import write_documents
+from aeolus.sources.files import write_document_files
 from aeolus.sources.layers import LayerStore, read_layer
 from aeolus.sources.transport import Response
 
@@ -46,11 +46,14 @@ def test_json_documents_keep_unparsable_files(spark, tmp_path):
               (2, '{"latitude": 2.5, "daily": {"time": ["2020-0')]
     df = spark.createDataFrame(bodies, "response_id bigint, body string")
     path = str(tmp_path / "docs")
-    write_documents(df, path, "response_id", replace_keys_only=False)
-    got = {r.response_id: r for r in read_json_documents(spark, path, WEATHER_DOCUMENT).collect()}
-    assert got[1].latitude == 1.5 and got[1].corrupt_record is None
-    assert got[1].daily.time == ["2020-01-01"]
-    assert got[2].latitude is None and got[2].corrupt_record.startswith('{"latitude": 2.5')
+    write_document_files(df, path, "response_id")
+    assert sorted(os.listdir(path)) == ["1.json", "2.json"]
+    docs = read_json_documents(spark, path, WEATHER_DOCUMENT).withColumn(
+        "name", F.col("_metadata.file_name"))
+    got = {r.name: r for r in docs.collect()}
+    assert got["1.json"].latitude == 1.5 and got["1.json"].corrupt_record is None
+    assert got["1.json"].daily.time == ["2020-01-01"]
+    assert got["2.json"].latitude is None and got["2.json"].corrupt_record == bodies[1][1]
 
 
 def test_read_layer_missing_path_is_none(spark, tmp_path):
@@ -132,12 +135,13 @@ def test_landing_keeps_older_document_when_newest_call_failed(spark, tmp_path):
     got = {r.region_key: r.response_id for r in newest_usable_documents(responses, places).collect()}
     assert got == {"North_Bay": 1, "East": 5}
     landing = str(tmp_path / "landing")
-    write_documents(newest_usable_documents(responses, places), landing, "region_key")
+    write_document_files(newest_usable_documents(responses, places), landing, "region_key")
     later = spark.createDataFrame([(6, 30, t(2022, 1, 1), 200, '{"daily": {"time": ["c"]}}')],
                                   RESPONSES)
-    write_documents(newest_usable_documents(later, places), landing, "region_key")
-    texts = {r.region_key: r.value for r in spark.read.text(landing).collect()}
-    assert texts == {"North_Bay": '{"daily": {"time": []}}', "East": '{"daily": {"time": ["c"]}}'}
+    write_document_files(newest_usable_documents(later, places), landing, "region_key")
+    texts = {name: (tmp_path / "landing" / name).read_text() for name in os.listdir(landing)}
+    assert texts == {"North_Bay.json": '{"daily": {"time": []}}',
+                     "East.json": '{"daily": {"time": ["c"]}}'}
 
 
 def test_usable_response_needs_an_object_with_daily(spark):
