@@ -164,3 +164,17 @@ def mobility_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     write_csv(reports, folder, partition_by=["report_file"])
     schema = extended(MOBILITY_REPORT, ("report_file", "string"))
     return read_csv(spark, folder, schema)
+
+
+def mobility_gold_daily_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily area means built from the latest revision of each place and day.
+
+    Exact copies and superseded revisions count once, through the revision
+    they were replaced by, unlike the publication-level daily means.
+    """
+    from aeolus.operators.reshape import drop_missing_text
+
+    latest = latest_revisions(Workload(spark, tables).mobility_reports)
+    return (drop_missing_text(latest, ["sub_region_1"]).groupBy("sub_region_1", "date")
+            .agg(*[F.avg(c).alias(c) for c in MOBILITY_PCT],
+                 F.count(F.lit(1)).alias("row_count")))

@@ -54,3 +54,10 @@ SELECT place_id, min(date) AS first_date, max(date) AS last_date,
 FROM mobility_reports GROUP BY place_id"""
 
 MOBILITY_CSV_ROUNDTRIP_SQL = f"SELECT {_REPORT}, report_file FROM mobility_reports"
+
+MOBILITY_GOLD_DAILY_LATEST_SQL = f"""
+SELECT sub_region_1, date, {", ".join(f"avg({c}) AS {c}" for c in MOBILITY_PCT)},
+       count(*) AS row_count
+FROM ({MOBILITY_LATEST_REVISION_SQL}) latest
+WHERE sub_region_1 IS NOT NULL AND sub_region_1 <> ''
+GROUP BY sub_region_1, date"""

@@ -247,3 +247,28 @@ __all__ = [
     "weather_document_shape_audit",
     "weather_null_profile",
 ]
+
+
+#: Factors that turn a declared wind unit into km/h.
+WIND_TO_KMH = {"km/h": 1.0, "m/s": 3.6}
+
+
+def weather_units_normalized(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver weather rows with wind speeds in km/h whatever unit a document declares.
+
+    Documents that declare ``m/s`` carry values in m/s; they are scaled by
+    3.6 so that means across documents compare like with like. A missing or
+    unknown unit leaves the value unchanged and ``wind_converted`` false.
+    """
+    w = Workload(spark, tables)
+    bronze = bronze_weather(w.weather_docs, w.at).withColumn(
+        "_wind_unit", F.col("daily_units.wind_speed_10m_max"))
+    rows = conform_weather(explode_daily(bronze, keep=["latitude", "longitude",
+                                                       "ingestion_time", "_wind_unit"]),
+                           extra=["_wind_unit"])
+    factor = F.coalesce(F.create_map(*[F.lit(x) for kv in WIND_TO_KMH.items() for x in kv])
+                        [F.col("_wind_unit")], F.lit(1.0))
+    return rows.select(*[c for c in SILVER_WEATHER_COLUMNS if c != "wind_speed_max"],
+                       (F.col("wind_speed_max") * factor).alias("wind_speed_max"),
+                       (factor != F.lit(1.0)).alias("wind_converted")
+                       ).select(*SILVER_WEATHER_COLUMNS, "wind_converted")

@@ -252,3 +252,14 @@ FROM (SELECT response_id, body, parsed,
                    CASE WHEN NOT coalesce(json_valid(body), false) THEN false
                         ELSE json_type(body) = 'OBJECT' END AS parsed
             FROM api_responses WHERE status = 200) r) t"""
+
+WEATHER_UNITS_NORMALIZED_SQL = f"""
+SELECT {ISO_DATE_SQL.format('daily.time[i]')} AS date, latitude, longitude,
+       TIMESTAMP '2000-01-01 00:00:00' AS ingestion_time,
+       daily.temperature_2m_max[i] AS temperature_max, daily.temperature_2m_min[i] AS temperature_min,
+       daily.precipitation_sum[i] AS precipitation_sum, daily.snowfall_sum[i] AS snowfall_sum,
+       daily.wind_speed_10m_max[i] * factor AS wind_speed_max, factor <> 1.0 AS wind_converted
+FROM (SELECT *, unnest(range(1, greatest({", ".join(f"coalesce(len(daily.{a}), 0)" for a in _ARRAYS)}) + 1)) AS i,
+             CASE daily_units.wind_speed_10m_max WHEN 'm/s' THEN 3.6 ELSE 1.0 END AS factor
+      FROM weather_docs
+      WHERE daily IS NOT NULL AND {" AND ".join(f"daily.{a} IS NOT NULL" for a in _ARRAYS)}) e"""

@@ -106,6 +106,10 @@ CASES = {
     "mobility_trend": (marts.mobility_trend, MS.mobility_trend_sql()),
     "mobility_category_long": (marts.mobility_category_long, MS.MOBILITY_CATEGORY_LONG_SQL),
     "combined_coverage": (marts.combined_coverage, MS.COMBINED_COVERAGE_SQL),
+    "weather_units_normalized": (weather.weather_units_normalized,
+                                 WS.WEATHER_UNITS_NORMALIZED_SQL),
+    "mobility_gold_daily_latest": (mobility.mobility_gold_daily_latest,
+                                   MO.MOBILITY_GOLD_DAILY_LATEST_SQL),
 }
 
 
