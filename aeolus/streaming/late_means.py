@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from aeolus.operators.reshape import drop_missing_text
 from aeolus.schemas import MOBILITY_PCT
-from aeolus.streaming.runner import run_until
+from aeolus.streaming.runner import run_all_until
 
 LATE_AFTER_DAYS = 14
 
@@ -61,8 +61,7 @@ def stream_daily_means(spark: SparkSession, landing: str, out: str, checkpoint:
                   .option("path", f"{out}/late"))
         return trigger(writer).start()
 
-    run_until(start_on_time, stop_after_batches)
-    run_until(start_late, stop_after_batches)
+    run_all_until([start_on_time, start_late], stop_after_batches)
     return daily_means_table(spark, out)
 
 

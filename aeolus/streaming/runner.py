@@ -12,31 +12,46 @@ def batches_with_input(query: StreamingQuery) -> int:
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
-def run_until(start: Callable[[Callable[[DataStreamWriter], DataStreamWriter]], StreamingQuery],
-              stop_after_batches: int | None = None, timeout_s: float = 600.0) -> StreamingQuery:
-    """Run a stream to completion, or stop it after some batches.
-
-    ``start`` receives a function that sets the trigger and returns the
-    started query. With ``stop_after_batches`` the query runs with a
-    processing-time trigger and is stopped once that many batches with input
-    have committed; otherwise it drains everything available and ends.
+Starter = Callable[[Callable[[DataStreamWriter], DataStreamWriter]], StreamingQuery]
+
+
+def run_until(start: Starter, stop_after_batches: int | None = None,
+              timeout_s: float = 600.0) -> StreamingQuery:
+    """Run one stream to completion, or stop it after some batches."""
+    return run_all_until([start], stop_after_batches, timeout_s)[0]
+
+
+def run_all_until(starts: list[Starter], stop_after_batches: int | None = None,
+                  timeout_s: float = 600.0) -> list[StreamingQuery]:
+    """Run streams side by side to completion, or stop each after some batches.
+
+    Each ``start`` receives a function that sets the trigger and returns the
+    started query. With ``stop_after_batches`` the queries run with a
+    processing-time trigger and each is stopped once that many batches with
+    input have committed; otherwise they drain everything available and end.
     """
     if stop_after_batches is None:
-        query = start(lambda w: w.trigger(availableNow=True))
-        query.awaitTermination(timeout_s)
-        if query.isActive:
+        queries = [start(lambda w: w.trigger(availableNow=True)) for start in starts]
+        deadline = time.monotonic() + timeout_s
+        for query in queries:
+            query.awaitTermination(max(1.0, deadline - time.monotonic()))
+        for query in queries:
+            if query.isActive:
+                query.stop()
+                raise TimeoutError("stream did not drain in time")
+    else:
+        queries = [start(lambda w: w.trigger(processingTime="0 seconds")) for start in starts]
+        deadline = time.monotonic() + timeout_s
+        pending = list(queries)
+        while pending and time.monotonic() < deadline:
+            for query in list(pending):
+                if not query.isActive or batches_with_input(query) >= stop_after_batches:
+                    query.stop()
+                    pending.remove(query)
+            time.sleep(0.1)
+        for query in pending:
             query.stop()
-            raise TimeoutError("stream did not drain in time")
+    for query in queries:
         if query.exception() is not None:
             raise query.exception()
-        return query
-    query = start(lambda w: w.trigger(processingTime="0 seconds"))
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and batches_with_input(query) < stop_after_batches:
-        if time.monotonic() > deadline:
-            break
-        time.sleep(0.1)
-    query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    return queries
