@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from aeolus.sources.layers import read_layer, write_layer
 
+#: Upper bound on distinct partition values an update may touch; they are
+#: brought to the driver to prune the read of the target table.
+MAX_TOUCHED_PARTITIONS = 100_000
+
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` struct is greatest.
@@ -28,19 +32,41 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
 
 
 def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
-                 order: list[Column | str], fmt: str = "parquet") -> DataFrame:
-    """Upsert ``updates`` into the table at ``path`` and return the new table.
+                 order: list[Column | str], fmt: str = "parquet",
+                 partition_by: dict[str, Column] | None = None) -> DataFrame:
+    """Upsert ``updates`` into the table at ``path`` and return the table's rows.
 
     Existing rows and updates compete per key: changed keys are replaced,
-    new keys inserted. The merged result is checkpointed into the shared
-    checkpoint folder before the table is replaced, so the overwrite never
-    reads the files it is replacing, and a restart simply merges again.
+    new keys inserted. With ``partition_by`` (partition column -> expression
+    of the key columns, so that a key always lands in one partition), the
+    table is stored partitioned: only the partitions the updates touch are
+    read, merged and replaced (dynamic partition overwrite), and the rest of
+    the table is never rewritten. The merged rows are checkpointed before
+    the overwrite, so it never reads the files it is replacing, and a
+    restart simply merges again.
     """
+    parts = dict(partition_by or {})
+    updates = updates.withColumns(parts) if parts else updates
     current = read_layer(spark, path, fmt)
     if current is None:
         merged = latest_by_key(updates, keys, order)
     else:
+        if parts:
+            touched = updates.select(*parts).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+            if len(touched) <= MAX_TOUCHED_PARTITIONS:
+                match = F.lit(False)
+                for row in touched:
+                    same = F.lit(True)
+                    for c in parts:
+                        same = same & F.col(c).eqNullSafe(F.lit(row[c]))
+                    match = match | same
+                current = current.filter(match)
         combined = current.select(*updates.columns).unionByName(updates)
         merged = latest_by_key(combined, keys, order).checkpoint()
-    write_layer(merged, path, fmt)
-    return read_layer(spark, path, fmt)
+    if parts:
+        (merged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).save(path))
+    else:
+        write_layer(merged, path, fmt)
+    table = read_layer(spark, path, fmt)
+    return table.select(*[c for c in updates.columns if c not in parts])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.columns import GRAINS, is_number, monday_of, number_or_null, period_start
+from aeolus.functions.columns import GRAINS, is_number, monday_of, period_start
 from aeolus.operators.lookup import UNKNOWN_REGION
 from aeolus.operators.series import consecutive_runs, period_means, trailing_window
 from aeolus.operators.stats import correlation_by, least_squares_3

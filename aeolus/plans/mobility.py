@@ -85,11 +85,16 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
 
 
 def mobility_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert all report rows into a table keyed by place and day."""
+    """Upsert all report rows into a table keyed by place and day.
+
+    The table is stored by month of the report day, so a later batch of
+    reports rewrites only the months it touches.
+    """
     w = Workload(spark, tables)
     updates = w.mobility_reports.select(*MOBILITY_REPORT_COLUMNS, "report_file", "landed_at")
     return merge_latest(spark, scratch_path(spark, "mobility_latest"), updates,
-                        ["place_id", "date"], REVISION_ORDER)
+                        ["place_id", "date"], REVISION_ORDER,
+                        partition_by={"month": F.date_format("date", "yyyy-MM")})
 
 
 def mobility_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:

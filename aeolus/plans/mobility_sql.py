@@ -5,7 +5,6 @@ from __future__ import annotations
 from aeolus.plans.layers_sql import (
     BRONZE_MOBILITY_CTE,
     MOBILITY_CHAIN,
-    SILVER_MOBILITY_CTE,
     with_views,
 )
 from aeolus.schemas import MOBILITY_PCT, MOBILITY_REPORT_COLUMNS

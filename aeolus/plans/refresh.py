@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeolus.operators.reshape import silver_mobility_rows, silver_weather_rows
 from aeolus.plans import quality as Q
@@ -28,36 +28,47 @@ def refresh_layers(spark: SparkSession, weather_docs: DataFrame | None,
                    mobility_reports: DataFrame | None, grid: DataFrame, root: str,
                    run_id: str | None = None, stop_on_failure: bool = False,
                    namespace: str = GOLD_NAMESPACE) -> DataFrame:
-    """Rebuild all layers under ``root``; one row per table written with its rows."""
+    """Rebuild all layers under ``root``; one row per table written with its rows.
+
+    Within a layer the weather and mobility tables do not depend on each
+    other, so their writes are submitted as two concurrent Spark jobs and
+    share the cluster; the quality checkpoint then waits for both.
+    """
     store = LayerStore(spark, f"{root}/layers")
     history = f"{root}/quality_history"
     run_id = run_id or uuid.uuid4().hex
     written: list[tuple[str, int]] = []
 
-    def keep(name: str, df: DataFrame | None) -> DataFrame | None:
+    def keep(name: str, df: DataFrame | None) -> tuple[DataFrame | None, int | None]:
         if df is None:
             log.info("%s: input missing, branch skipped", name)
-            return None
+            return None, None
         back, observed = store.replace(name, df)
-        written.append((name, observed["rows"]))
-        return back
-
-    bw = keep("bronze_weather", None if weather_docs is None else bronze_weather(weather_docs))
-    bm = keep("bronze_mobility",
-              None if mobility_reports is None else bronze_mobility(mobility_reports))
+        return back, observed["rows"]
+
+    def layer(*tables: tuple[str, DataFrame | None]) -> list[DataFrame | None]:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            results = list(pool.map(lambda t: keep(*t), tables))
+        for (name, _), (_, rows) in zip(tables, results):
+            if rows is not None:
+                written.append((name, rows))
+        return [back for back, _ in results]
+
+    bw, bm = layer(
+        ("bronze_weather", None if weather_docs is None else bronze_weather(weather_docs)),
+        ("bronze_mobility", None if mobility_reports is None else bronze_mobility(mobility_reports)))
     Q.checkpoint(bw, bm, Q.BRONZE_WEATHER_SUITE, Q.BRONZE_MOBILITY_SUITE, spark, history,
                  run_id, stop_on_failure)
 
-    sw = keep("silver_weather", None if bw is None else silver_weather_rows(bw))
-    sm = keep("silver_mobility", None if bm is None else silver_mobility_rows(bm))
+    sw, sm = layer(("silver_weather", None if bw is None else silver_weather_rows(bw)),
+                   ("silver_mobility", None if bm is None else silver_mobility_rows(bm)))
     Q.checkpoint(sw, sm, Q.SILVER_WEATHER_SUITE, Q.SILVER_MOBILITY_SUITE, spark, history,
                  run_id, stop_on_failure)
 
     create_namespace(spark, namespace, f"{root}/catalog/{namespace}")
-    gold_tables = {"gold_weather": None if sw is None else gold_weather(sw, grid),
-                   "gold_mobility": sm}
-    for name, df in gold_tables.items():
-        kept = keep(name, df)
+    gw, gm = layer(("gold_weather", None if sw is None else gold_weather(sw, grid)),
+                   ("gold_mobility", sm))
+    for name, kept in (("gold_weather", gw), ("gold_mobility", gm)):
         if kept is not None:
             table = f"{namespace}.{name.split('_', 1)[1]}"
             spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.columns import round_half_away
-from aeolus.operators.lookup import UNKNOWN_REGION, assign_region, bounded_broadcast
+from aeolus.operators.lookup import assign_region, bounded_broadcast
 from aeolus.operators.reshape import (
     conform_weather,
     explode_daily,
@@ -22,7 +22,8 @@ from aeolus.operators.reshape import (
 )
 from aeolus.plans.workload import Workload, bronze_weather
 from aeolus.schemas import DAILY_MEASURES, SILVER_MEASURES, SILVER_WEATHER_COLUMNS
-from aeolus.session import work_root
+from aeolus.operators.merge import merge_latest
+from aeolus.session import scratch_path, work_root
 from aeolus.sources.layers import create_namespace, publish_table
 
 log = logging.getLogger(__name__)
@@ -174,31 +175,34 @@ def units_drift_report(spark: SparkSession, tables: str) -> DataFrame:
 def silver_weather_latest(spark: SparkSession, tables: str) -> DataFrame:
     """Daily weather keyed by location and day, from the latest landed document.
 
-    Ties on landing time go to the greatest path, then the greatest array
-    position. The winner is chosen with ``max_by`` over a struct ordering key
-    in one aggregation, which combines partially before the shuffle; the
-    result is independent of document order, so re-merging is idempotent.
+    Every dated, located daily row competes for its (latitude, longitude,
+    date): the latest landing time wins, ties go to the greatest path, then
+    the greatest array position. Rows are upserted into a table stored by
+    month of the day, so a later batch of documents rewrites only the months
+    it touches; the result does not depend on document order, so re-merging
+    is idempotent.
     """
     w = Workload(spark, tables)
-    return latest_daily_weather(w.weather_docs, w.at)
+    stored = merge_latest(spark, scratch_path(spark, "weather_latest"),
+                          positioned_daily_rows(w.weather_docs, w.at),
+                          ["latitude", "longitude", "date"],
+                          ["file_modified_at", "path", "pos"],
+                          partition_by={"month": F.date_format("date", "yyyy-MM")})
+    return stored.select("latitude", "longitude", "date", *SILVER_MEASURES, "path",
+                         "file_modified_at")
 
 
-def latest_daily_weather(docs: DataFrame, at=None) -> DataFrame:
+def positioned_daily_rows(docs: DataFrame, at=None) -> DataFrame:
+    """Dated, located silver rows with their document's path, landing time and position."""
     bronze = bronze_weather(docs, at, carry=("path", "file_modified_at"))
     rows = conform_weather(
         explode_daily(bronze, keep=["latitude", "longitude", "ingestion_time", "path",
                                     "file_modified_at"], position="pos"),
         extra=["path", "file_modified_at", "pos"])
-    rows = rows.filter(F.col("date").isNotNull() & F.col("latitude").isNotNull()
-                       & F.col("longitude").isNotNull())
-    order = F.struct("file_modified_at", "path", "pos")
-    value = F.struct(*SILVER_MEASURES, "path", "file_modified_at")
-    return (rows.groupBy("latitude", "longitude", "date")
-            .agg(F.max_by(value, order).alias("_v"))
-            .select("latitude", "longitude", "date",
-                    *[F.col("_v").getField(c).alias(c) for c in SILVER_MEASURES],
-                    F.col("_v.path").alias("path"),
-                    F.col("_v.file_modified_at").alias("file_modified_at")))
+    return (rows.filter(F.col("date").isNotNull() & F.col("latitude").isNotNull()
+                        & F.col("longitude").isNotNull())
+            .select("latitude", "longitude", "date", *SILVER_MEASURES, "path",
+                    "file_modified_at", "pos"))
 
 
 def weather_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
@@ -232,22 +236,6 @@ def preview_rows(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     return ranked.select("row_number", *SILVER_WEATHER_COLUMNS, "region", "sub_region")
 
 
-__all__ = [
-    "UNKNOWN_REGION",
-    "assign_region_pairs",
-    "bronze_weather_ingest",
-    "explode_daily_series_padded",
-    "gold_weather_label",
-    "preview_rows",
-    "silver_weather_latest",
-    "silver_weather_transform",
-    "unmatched_region_documents",
-    "units_drift_report",
-    "weather_coverage_gaps",
-    "weather_document_shape_audit",
-    "weather_null_profile",
-]
-
 
 #: Factors that turn a declared wind unit into km/h.
 WIND_TO_KMH = {"km/h": 1.0, "m/s": 3.6}

@@ -9,7 +9,6 @@ restart from the checkpoint write every input row exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeolus.operators.reshape import silver_mobility_rows, silver_weather_rows

@@ -150,3 +150,24 @@ def test_usable_response_needs_an_object_with_daily(spark):
                                "status int, body string")
     assert [r[0] for r in df.select(usable_response()).collect()] == [True, False, False,
                                                                        False, True]
+
+
+def test_partitioned_merge_rewrites_only_touched_months(spark, tmp_path):
+    rows = "place string, day date, landed int, v double"
+    d = dt.date
+    first = spark.createDataFrame([("p", d(2020, 1, 5), 1, 1.0), ("p", d(2020, 2, 5), 1, 2.0)], rows)
+    later = spark.createDataFrame([("p", d(2020, 2, 5), 2, 3.0), ("q", d(2020, 2, 6), 1, 4.0)],
+                                  rows)
+    month = {"month": F.date_format("day", "yyyy-MM")}
+    path = str(tmp_path / "m")
+    merge_latest(spark, path, first, ["place", "day"], ["landed", "v"], partition_by=month)
+    january = sorted(os.listdir(tmp_path / "m" / "month=2020-01"))
+    merged = merge_latest(spark, path, later, ["place", "day"], ["landed", "v"],
+                          partition_by=month)
+    assert sorted(os.listdir(tmp_path / "m" / "month=2020-01")) == january
+    merged = merged.collect()
+    assert {(r.place, r.day): r.v for r in merged} == {
+        ("p", d(2020, 1, 5)): 1.0, ("p", d(2020, 2, 5)): 3.0, ("q", d(2020, 2, 6)): 4.0}
+    again = merge_latest(spark, path, later, ["place", "day"], ["landed", "v"],
+                         partition_by=month)
+    assert sorted(again.collect()) == sorted(merged)
