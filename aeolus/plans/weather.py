@@ -162,14 +162,20 @@ def weather_document_shape_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def units_drift_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents counted by their declared units, a null struct counting as one value."""
+    """Documents counted by their declared units.
+
+    A missing units object is its own value, apart from an object whose six
+    units are all null, though both show six nulls.
+    """
     w = Workload(spark, tables)
     u = F.col("daily_units")
     names = {"time": "time_unit", **{m: f"{m}_unit" for m in DAILY_MEASURES}}
     return (w.weather_docs
-            .select(*[u.getField(f).alias(alias) for f, alias in names.items()])
-            .groupBy(*names.values())
-            .agg(F.count(F.lit(1)).alias("doc_count")))
+            .select(u.isNull().alias("_missing"),
+                    *[u.getField(f).alias(alias) for f, alias in names.items()])
+            .groupBy("_missing", *names.values())
+            .agg(F.count(F.lit(1)).alias("doc_count"))
+            .drop("_missing"))
 
 
 def silver_weather_latest(spark: SparkSession, tables: str) -> DataFrame:

@@ -138,3 +138,22 @@ def test_lookup_with_a_duplicated_cell_keeps_row_count(spark, grid):
     twice = grid.unionByName(grid.withColumn("cell_id", F.col("cell_id") + 1000))
     pts = spark.createDataFrame([(35.3251, 25.2046)], "latitude double, longitude double")
     assert assign_region(pts, twice).count() == 1
+
+
+class DocsOnly:
+    """Stands in for a workload whose weather documents are given."""
+
+    def __init__(self, docs):
+        self.weather_docs = docs
+
+
+def test_missing_units_object_is_its_own_group(spark, monkeypatch):
+    from aeolus.plans import weather
+
+    base = (1.0, 1.0, 1.0, 1, "GMT", "GMT", 1.0)
+    docs = spark.createDataFrame([base + (None, None), base + ({"time": None}, None),
+                                  base + ({"time": "iso8601"}, None)], WEATHER_DOCUMENT)
+    monkeypatch.setattr(weather, "Workload", lambda spark, tables: DocsOnly(docs))
+    rows = weather.units_drift_report(spark, "unused").collect()
+    assert len(rows) == 3 and sum(r.doc_count for r in rows) == 3
+    assert sum(1 for r in rows if r.time_unit is None) == 2
