@@ -331,38 +331,40 @@ def mobility_area_clusters(spark: SparkSession, tables: str, k: int = 4,
                            seed: int = 7, max_iter: int = 40) -> DataFrame:
     """Cluster areas by their monthly mobility profile with k-means.
 
-    Each area's profile is the monthly mean of its six changes; a month an
-    area lacks takes that area's overall mean of the category (0 when it has
-    none). Profiles come from two aggregations over the silver rows; k-means
-    then refines centroids iteratively over one row per area.
+    Each area's profile is the monthly mean of its six daily changes; a
+    month an area lacks takes that area's overall mean of the category (0
+    when it has none). The raw rows are aggregated once, into monthly sums
+    and counts per area (checkpointed, one row per area and month); the
+    overall means, the month list and the profiles all come from that small
+    table, and k-means then refines centroids over one row per area.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    w = Workload(spark, tables)
-    daily = w.mobility_daily
+    shared_root(spark)
+    daily = Workload(spark, tables).mobility_daily
     monthly = (daily.withColumn("_month", F.date_format("date", "yyyy-MM"))
                .groupBy("sub_region_1", "_month")
-               .agg(*[F.avg(c).alias(c) for c in MOBILITY_PCT]))
-    overall = daily.groupBy("sub_region_1").agg(
-        *[F.avg(c).alias(f"_all_{c}") for c in MOBILITY_PCT],
-        F.count(F.lit(1)).alias("days"))
-    months = [r[0] for r in daily.select(F.date_format("date", "yyyy-MM"))
-              .distinct().orderBy(1).collect()]
+               .agg(*[F.sum(c).alias(f"_s_{c}") for c in MOBILITY_PCT],
+                    *[F.count(c).alias(f"_n_{c}") for c in MOBILITY_PCT],
+                    F.count(F.lit(1)).alias("_days"))
+               .checkpoint())
+    months = [r[0] for r in monthly.select("_month").distinct().orderBy("_month").collect()]
+    overall = monthly.groupBy("sub_region_1").agg(
+        *[F.try_divide(F.sum(f"_s_{c}"), F.sum(f"_n_{c}")).alias(f"_all_{c}")
+          for c in MOBILITY_PCT],
+        F.sum("_days").alias("days"))
     wide = monthly.groupBy("sub_region_1").pivot("_month", months).agg(
-        *[F.first(c).alias(c) for c in MOBILITY_PCT])
+        *[F.first(F.try_divide(F.col(f"_s_{c}"), F.col(f"_n_{c}"))).alias(c)
+          for c in MOBILITY_PCT])
     profile = wide.join(overall, "sub_region_1")
+    features = [f"{m}_{c}" for m in months for c in MOBILITY_PCT]
     filled = [F.coalesce(F.col(f"`{m}_{c}`"), F.col(f"_all_{c}"), F.lit(0.0)).alias(f"{m}_{c}")
               for m in months for c in MOBILITY_PCT]
-    profile = profile.select("sub_region_1", "days", *filled)
-    features = [f"{m}_{c}" for m in months for c in MOBILITY_PCT]
-    # One row per area: cut the aggregation lineage (reliably, in the shared
-    # checkpoint folder) so each k-means iteration scans the profiles only.
-    shared_root(spark)
     assembled = (VectorAssembler(inputCols=features, outputCol="_features")
-                 .transform(profile).select("sub_region_1", "days", "_features")
-                 .checkpoint())
+                 .transform(profile.select("sub_region_1", "days", *filled))
+                 .select("sub_region_1", "days", "_features").checkpoint())
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
                    predictionCol="cluster").fit(assembled)
     return model.transform(assembled).select(
-        "sub_region_1", F.col("cluster").cast("int"), "days")
+        "sub_region_1", F.col("cluster").cast("int"), F.col("days").cast("bigint"))
