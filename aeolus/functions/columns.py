@@ -11,6 +11,7 @@ GRAINS = ("day", "week", "month")
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -67,7 +68,3 @@ def pearson(y: str | Column, x: str | Column) -> Column:
 def pair_count(y: str | Column, x: str | Column) -> Column:
     """Number of rows where both sides are non-null."""
     return F.regr_count(col(y), col(x))
-
-
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    return F.datediff(col(later), col(earlier))

@@ -37,22 +37,27 @@ class Rule:
 
 
 def table_exists() -> Rule:
+    """The table is present."""
     return Rule("table_exists")
 
 
 def row_count_between(low: int, high: int) -> Rule:
+    """The row count lies within ``low`` and ``high``, inclusive."""
     return Rule("row_count_between", low=low, high=high)
 
 
 def min_row_count(low: int = 1) -> Rule:
+    """The table has at least ``low`` rows."""
     return Rule("min_row_count", low=low)
 
 
 def column_exists(column: str) -> Rule:
+    """The column is present."""
     return Rule("column_exists", column)
 
 
 def not_null(column: str) -> Rule:
+    """No row is null in the column."""
     return Rule("not_null", column)
 
 
@@ -67,10 +72,12 @@ def max_not_below_min(high_column: str, low_column: str) -> Rule:
 
 
 def exact_column_set(columns: list[str]) -> Rule:
+    """The columns are exactly these, in any order."""
     return Rule("exact_column_set", columns=tuple(columns))
 
 
 def column_absent(column: str) -> Rule:
+    """The column is not present."""
     return Rule("column_absent", column)
 
 
@@ -81,6 +88,8 @@ def null_fraction_at_most(column: str, limit: float = 0.1) -> Rule:
 
 @dataclass(frozen=True)
 class Suite:
+    """A named list of rules, evaluated together on one table."""
+
     name: str
     rules: tuple[Rule, ...]
 

@@ -44,6 +44,7 @@ FROM weather_gold_daily GROUP BY region""")
 
 
 def weather_trend_sql(grain: str = "week") -> str:
+    """Per region and period of ``grain``: measure means and days."""
     return with_views(WEATHER_CHAIN, f"""
 SELECT '{grain}' AS grain, region, {_period(grain)} AS period_start, {_AVG_MEASURES},
        count(*) AS days
@@ -71,6 +72,7 @@ FROM (SELECT region, sum(precipitation_sum) AS total_precipitation
 
 
 def regional_heatmap_sql(measure: str = "temperature_max") -> str:
+    """Per region: the mean of ``measure`` in each calendar month."""
     months = ", ".join(f"avg({measure}) FILTER (WHERE month(date) = {m}) AS m{m:02d}"
                        for m in range(1, 13))
     return with_views(WEATHER_CHAIN,
@@ -78,6 +80,7 @@ def regional_heatmap_sql(measure: str = "temperature_max") -> str:
 
 
 def temperature_mobility_series_sql(grain: str = "week") -> str:
+    """Per period of ``grain``: mean max temperature, mean changes, area-days."""
     return with_views(COMBINED_CHAIN, f"""
 SELECT {_period(grain)} AS period_start, avg(temperature_max) AS temperature_max, {_AVG_PCT},
        count(*) AS area_days
@@ -109,6 +112,7 @@ FROM (SELECT region, date, temperature_max,
 
 
 def heat_wave_runs_sql(threshold: float = 35.0, min_days: int = 3) -> str:
+    """Runs of at least ``min_days`` consecutive days at or above ``threshold``."""
     return with_views(WEATHER_CHAIN, f"""
 SELECT region, min(date) AS start_date, max(date) AS end_date,
        CAST(count(*) AS INTEGER) AS days, max(temperature_max) AS peak
@@ -133,6 +137,7 @@ WHERE rn = 1""")
 
 
 def top_rainiest_days_sql(k: int = 10) -> str:
+    """Per region: the ``k`` wettest days."""
     return with_views(WEATHER_CHAIN, f"""
 SELECT region, rank, date, precipitation_sum FROM (
   SELECT region, date, precipitation_sum,
@@ -144,6 +149,7 @@ WHERE rank <= {k}""")
 
 
 def rainy_day_mobility_effect_sql(wet_mm: float = 1.0) -> str:
+    """Per region and wet/dry at ``wet_mm``: days and mean changes."""
     return with_views(COMBINED_CHAIN, f"""
 SELECT region, precipitation_sum >= {wet_mm} AS wet, count(*) AS days, {_AVG_PCT}
 FROM combined WHERE precipitation_sum IS NOT NULL AND NOT isnan(precipitation_sum)
@@ -192,6 +198,7 @@ WHERE abs(z) > 3""")
 
 
 def mobility_trend_sql(grain: str = "month") -> str:
+    """Per area and period of ``grain``: mean changes and days."""
     return with_views(MOBILITY_CHAIN, f"""
 SELECT '{grain}' AS grain, sub_region_1, {_period(grain)} AS period_start,
        {_AVG_PCT}, count(*) AS days

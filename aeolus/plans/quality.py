@@ -91,6 +91,7 @@ NULL_FRACTION_LIMIT = 0.1
 
 
 def contract_suite(layer: str) -> Q.Suite:
+    """The shared layer contract for ``layer``: rows, columns, null share, ranges."""
     columns = CONTRACT_COLUMNS[layer]
     rules = [Q.min_row_count(1)]
     for c in columns:
@@ -142,6 +143,7 @@ def store_results(results: DataFrame, history_path: str, run_id: str) -> None:
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """Every stored check result, with its run id first."""
     history = spark.read.parquet(history_path)
     return history.select("run_id", "suite", "rule", "column", "success",
                           "element_count", "unexpected_count")

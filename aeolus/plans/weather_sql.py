@@ -110,6 +110,7 @@ GROUP BY latitude, longitude""")
 
 
 def preview_rows_sql(n: int = 100) -> str:
+    """The first ``n`` gold rows in preview order, numbered from 1."""
     keys = ["latitude", "longitude", "date", "temperature_max", "temperature_min",
             "precipitation_sum", "snowfall_sum", "wind_speed_max", "region", "sub_region"]
     order = ", ".join(f"{k} ASC NULLS FIRST" for k in keys)

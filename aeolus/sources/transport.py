@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Response:
+    """One answer of the service: status, body, error text and elapsed time."""
+
     status: int | None
     body: str | None
     error: str | None

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def batches_with_input(query: StreamingQuery) -> int:
+    """Micro-batches of ``query`` so far that read at least one row."""
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
