@@ -15,7 +15,7 @@ from aeolus.operators.reshape import null_profile, silver_mobility_rows
 from aeolus.plans.weather import GOLD_NAMESPACE, null_counts
 from aeolus.plans.workload import Workload
 from aeolus.schemas import MOBILITY_PCT, MOBILITY_REPORT, MOBILITY_REPORT_COLUMNS, extended
-from aeolus.session import scratch_path, ship_package, work_root
+from aeolus.session import scratch_path, shared_root, ship_package, work_root
 from aeolus.sources.files import read_csv, write_csv
 from aeolus.sources.layers import create_namespace, publish_table
 
@@ -97,13 +97,44 @@ def mobility_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
                         partition_by={"month": F.date_format("date", "yyyy-MM")})
 
 
+#: Largest number of repeated row hashes shipped to every task as a broadcast.
+DUPLICATE_HASH_LIMIT = 5_000_000
+
+
+def exact_duplicates(rows: DataFrame) -> DataFrame:
+    """Distinct full rows (nulls equal) that occur more than once, with their count.
+
+    Most rows are unique, so grouping on every column would shuffle every
+    full row. Instead a 64-bit hash of each row is counted first (8 bytes per
+    row cross the shuffle, combined map-side), only rows whose hash repeats
+    are kept by a broadcast semi-join (the repeated hashes are checkpointed,
+    so the rows are scanned twice and shuffled only as candidates), and the
+    exact grouping runs on those candidates; hash collisions only add
+    candidates, never false results.
+    When the repeated hashes are too many to broadcast, all rows are grouped
+    directly.
+    """
+    from aeolus.operators.lookup import bounded_broadcast
+
+    columns = rows.columns
+    hashed = rows.withColumn("_h", F.xxhash64(*columns))
+    shared_root(rows.sparkSession)
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select("_h").checkpoint())
+    shipped = bounded_broadcast(repeated, DUPLICATE_HASH_LIMIT)
+    if shipped is repeated:
+        candidates = rows
+    else:
+        candidates = hashed.join(shipped, "_h", "left_semi").drop("_h")
+    return (candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") > 1))
+
+
 def mobility_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Report rows occurring more than once, identical in all 17 columns."""
     reports = Workload(spark, tables).mobility_reports
-    return (reports.groupBy(*reports.columns).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1)
-            .select("place_id", "date", "report_file", "landed_at", "copies",
-                    "sub_region_1", "sub_region_2"))
+    return exact_duplicates(reports).select("place_id", "date", "report_file", "landed_at",
+                                            "copies", "sub_region_1", "sub_region_2")
 
 
 def mobility_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,3 +42,10 @@ def test_area_filter_is_pushed_to_the_scan(spark):
 def test_daily_aggregate_combines_before_the_shuffle(spark):
     text = plan(marts.mobility_gold_daily(spark, tables("sf0.001")))
     assert "partial_avg" in text
+
+
+def test_duplicates_shuffle_hashes_not_rows(spark):
+    from aeolus.plans import mobility
+
+    text = plan(mobility.mobility_exact_duplicates(spark, tables("sf0.001")))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
