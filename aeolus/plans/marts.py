@@ -368,3 +368,17 @@ def mobility_area_clusters(spark: SparkSession, tables: str, k: int = 4,
                    predictionCol="cluster").fit(assembled)
     return model.transform(assembled).select(
         "sub_region_1", F.col("cluster").cast("int"), F.col("days").cast("bigint"))
+
+
+def region_month_weather_mobility(spark: SparkSession, tables: str) -> DataFrame:
+    """Per region and month: mean daily weather beside mean mobility, over matched days.
+
+    Built on the combined daily table, so only days with both weather and
+    mobility count; ``days`` is how many there were.
+    """
+    combined = Workload(spark, tables).combined
+    return (combined.withColumn("month", F.trunc("date", "month"))
+            .groupBy("region", "month")
+            .agg(*[F.avg(m).alias(m) for m in SILVER_MEASURES],
+                 *[F.avg(c).alias(c) for c in MOBILITY_PCT],
+                 F.count(F.lit(1)).alias("days")))

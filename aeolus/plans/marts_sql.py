@@ -222,3 +222,8 @@ FROM keys k
 LEFT JOIN w ON w.area = k.area AND w.date = k.date
 LEFT JOIN m ON m.area = k.area AND m.date = k.date
 GROUP BY k.area, month""".lstrip("\n"))
+
+REGION_MONTH_WEATHER_MOBILITY_SQL = with_views(COMBINED_CHAIN, f"""
+SELECT region, CAST(date_trunc('month', date) AS DATE) AS month, {_AVG_MEASURES}, {_AVG_PCT},
+       count(*) AS days
+FROM combined GROUP BY region, month""")

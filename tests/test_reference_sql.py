@@ -110,6 +110,8 @@ CASES = {
                                  WS.WEATHER_UNITS_NORMALIZED_SQL),
     "mobility_gold_daily_latest": (mobility.mobility_gold_daily_latest,
                                    MO.MOBILITY_GOLD_DAILY_LATEST_SQL),
+    "region_month_weather_mobility": (marts.region_month_weather_mobility,
+                                      MS.REGION_MONTH_WEATHER_MOBILITY_SQL),
 }
 
 
