@@ -31,6 +31,7 @@ def use_daily(monkeypatch, daily):
 
 @pytest.fixture
 def gold(spark):
+    # gold weather rows made up for the test
     d = dt.date(2020, 1, 1)
     rows = [
         (d, 1.0, 1.0, None, 10.0, 1.0, 0.0, 0.0, 5.0, "A", "Area A"),

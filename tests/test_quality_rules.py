@@ -117,6 +117,7 @@ def test_checkpoint_halts_only_on_request(spark, tmp_path):
 
 
 def test_gate_and_summary(spark):
+    # check results made up for the test
     res = spark.createDataFrame(
         [("bronze_weather", "a", "*", True, 1, None), ("bronze_mobility", "b", "*", False, 1, 1),
          ("silver_weather", "c", "*", True, 1, None), ("silver_mobility", "d", "*", True, 1, 0)],

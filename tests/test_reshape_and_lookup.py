@@ -22,7 +22,7 @@ NULL6 = None
 
 
 def doc(spark, daily, lat=37.9965, lon=23.7097):
-    """One weather document with the given ``daily`` series (a dict or None)."""
+    """One weather document, made up for the test, with the given ``daily`` series."""
     row = (lat, lon, 1.0, 7200, "Europe/Athens", "EET", 100.0, None, daily)
     return spark.createDataFrame([row], WEATHER_DOCUMENT).withColumn(
         "ingestion_time", F.lit("2024-01-01 00:00:00").cast("timestamp"))
@@ -94,6 +94,7 @@ HOURLY = ("doc_id bigint, latitude double, longitude double, timezone string, "
 
 
 def test_hourly_follows_the_time_array(spark):
+    # hourly documents made up for the test
     rows = [(1, 1.0, 2.0, "UTC", "2020-01-01", None,
              {"time": ["t0", "t1"], "temperature_2m": [1.0, 2.0, 3.0],
               "relative_humidity_2m": [50.0], "precipitation": None,
@@ -122,6 +123,7 @@ def grid(spark):
 
 
 def test_lookup_rounds_half_away_and_keeps_rows(spark, grid):
+    # returned coordinates made up for the test, around the grid cells
     pts = spark.createDataFrame(
         [(39.613354, 22.343967), (36.44985, 28.19835), (None, 25.2046), (35.3312, 25.1571),
          (35.3251, 25.2046), (35.3251, 25.2046)], "latitude double, longitude double")

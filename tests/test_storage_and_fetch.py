@@ -21,6 +21,7 @@ CSV_SCHEMA = "area string, note string, value double, day date"
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
+    # report-like rows made up for the test, with awkward text
     rows = [("Attica", None, 12.0, dt.date(2020, 1, 1)),
             ("", " lead and trail ", None, dt.date(2020, 1, 2)),
             ("a,b \"quoted\"", " nbsp", -100.0, dt.date(2020, 1, 3)),
@@ -124,6 +125,7 @@ RESPONSES = "response_id bigint, location_id bigint, requested_at timestamp, sta
 
 def test_landing_keeps_older_document_when_newest_call_failed(spark, tmp_path):
     t = dt.datetime
+    # recorded calls made up for the test: a failed newest call, a cut-short body
     responses = spark.createDataFrame([
         (1, 10, t(2021, 1, 1), 200, '{"daily": {"time": []}}'),
         (2, 10, t(2021, 2, 1), 500, '{"error": true}'),
