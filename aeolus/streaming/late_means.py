@@ -11,7 +11,7 @@ version, joined with the late-row counts from the side output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,9 +68,11 @@ def stream_daily_means(spark: SparkSession, landing: str, out: str, checkpoint:
 def daily_means_table(spark: SparkSession, out: str) -> DataFrame:
     """The final means: each group's last emitted version plus its late rows."""
     versions = spark.read.parquet(f"{out}/on_time")
-    newest = Window.partitionBy("sub_region_1", "_day").orderBy(F.col("batch_id").desc())
-    current = (versions.withColumn("_rn", F.row_number().over(newest))
-               .filter(F.col("_rn") == 1))
+    fields = [c for c in versions.columns if c not in ("sub_region_1", "_day", "batch_id")]
+    current = (versions.groupBy("sub_region_1", "_day")
+               .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("_v"))
+               .select("sub_region_1", "_day", *[F.col("_v").getField(c).alias(c)
+                                                 for c in fields]))
     late = (spark.read.parquet(f"{out}/late").groupBy("sub_region_1", "date")
             .agg(F.count(F.lit(1)).alias("late_rows")))
     means = current.select(
