@@ -13,11 +13,12 @@ from pyspark.sql import types as T
 from aeolus.operators.merge import latest_by_key, merge_latest
 from aeolus.operators.reshape import null_profile, silver_mobility_rows
 from aeolus.plans.weather import GOLD_NAMESPACE, null_counts
-from aeolus.plans.workload import Workload
+from aeolus.plans.workload import Workload, bronze_mobility
 from aeolus.schemas import MOBILITY_PCT, MOBILITY_REPORT, MOBILITY_REPORT_COLUMNS, extended
 from aeolus.session import scratch_path, shared_root, ship_package, work_root
 from aeolus.sources.files import read_csv, write_csv
-from aeolus.sources.layers import create_namespace, publish_table
+from aeolus.sources.layers import create_namespace, publish_table, read_layer
+from aeolus.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +36,18 @@ def bronze_mobility_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load report rows into the bronze mobility table with lineage columns.
 
     Rows are carried unchanged, repeats and revisions included; the table is
-    replaced, read back and its count compared with the rows written.
+    replaced, read back and its count compared with the rows written. When
+    there are no report files the branch is skipped: nothing is written and
+    the result is empty.
     """
     w = Workload(spark, tables)
-    back, _ = w.store.replace("bronze_mobility", w.bronze_mobility)
+    reports = read_layer(spark, table_path(tables, "mobility_reports"))
+    if reports is None:
+        log.warning("no mobility reports under %s; bronze mobility skipped", tables)
+        empty = spark.createDataFrame([], extended(MOBILITY_REPORT, ("report_file", "string"),
+                                                   ("landed_at", "timestamp")))
+        return bronze_mobility(empty)
+    back, _ = w.store.replace("bronze_mobility", bronze_mobility(reports, w.at))
     return back
 
 

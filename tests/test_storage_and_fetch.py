@@ -173,3 +173,10 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, tmp_path):
     again = merge_latest(spark, path, later, ["place", "day"], ["landed", "v"],
                          partition_by=month)
     assert sorted(again.collect()) == sorted(merged)
+
+
+def test_bronze_mobility_skips_without_reports(spark, tmp_path):
+    from aeolus.plans.mobility import bronze_mobility_ingest
+
+    out = bronze_mobility_ingest(spark, str(tmp_path))
+    assert out.count() == 0 and out.columns[-3:] == ["source", "file_type", "ingestion_time"]
