@@ -38,24 +38,33 @@ def build_session(master: str | None = None, app_name: str = "aeolus",
     return spark
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be present (executors have to reach the
-    folder). Only a local-mode session without the setting gets a fresh
-    private folder, which is then registered as the checkpoint folder.
+    folder). Only a local-mode session without it gets a fresh private
+    folder, registered as the context's checkpoint folder; the choice is
+    kept for the life of the application.
     """
+    app = spark.sparkContext.applicationId
+    if app in _ROOTS:
+        return _ROOTS[app]
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="aeolus-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    _ROOTS[app] = root.rstrip("/")
+    return _ROOTS[app]
 
 
 def work_root(spark: SparkSession) -> str:
