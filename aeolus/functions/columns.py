@@ -50,6 +50,12 @@ def period_start(date: str | Column, grain: str) -> Column:
     raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"),
+                      F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
+
+
 def monday_of(date: str | Column) -> Column:
     """The Monday on or before ``date``."""
     return period_start(date, "week")

@@ -14,7 +14,14 @@ from aeolus.operators.merge import latest_by_key, merge_latest
 from aeolus.operators.reshape import null_profile, silver_mobility_rows
 from aeolus.plans.weather import GOLD_NAMESPACE, null_counts
 from aeolus.plans.workload import Workload, bronze_mobility
-from aeolus.schemas import MOBILITY_PCT, MOBILITY_REPORT, MOBILITY_REPORT_COLUMNS, extended
+from aeolus.functions.columns import utc_day
+from aeolus.schemas import (
+    LATE_AFTER_DAYS,
+    MOBILITY_PCT,
+    MOBILITY_REPORT,
+    MOBILITY_REPORT_COLUMNS,
+    extended,
+)
 from aeolus.session import scratch_path, shared_root, ship_package, work_root
 from aeolus.sources.files import read_csv, write_csv
 from aeolus.sources.layers import create_namespace, publish_table, read_layer
@@ -22,16 +29,6 @@ from aeolus.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-#: Rows landing more than this many days after their date are late.
-LATE_AFTER_DAYS = 14
-
-
-def utc_day(ts: str = "landed_at"):
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"),
-                      F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
-
-
 def bronze_mobility_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load report rows into the bronze mobility table with lineage columns.
 
@@ -56,7 +53,6 @@ def silver_mobility_transform(spark: SparkSession, tables: str) -> DataFrame:
 
     The bronze null profile is observed on the same pass as the silver write.
     """
-
     w = Workload(spark, tables)
     bronze = w.bronze_mobility
     profile = Observation("bronze_mobility_nulls")

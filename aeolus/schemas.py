@@ -102,6 +102,9 @@ MOBILITY_REPORT = T.StructType(
 
 MOBILITY_REPORT_COLUMNS = MOBILITY_REPORT.fieldNames()
 
+#: Report rows landing more than this many days after their date are late.
+LATE_AFTER_DAYS = 14
+
 #: Columns that the silver mobility step drops.
 MOBILITY_UNUSED = ["sub_region_2", "metro_area", "iso_3166_2_code", "census_fips_code"]
 

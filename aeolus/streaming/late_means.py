@@ -16,17 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeolus.operators.reshape import drop_missing_text
-from aeolus.schemas import MOBILITY_PCT
+from aeolus.functions.columns import utc_day
+from aeolus.schemas import LATE_AFTER_DAYS, MOBILITY_PCT
 from aeolus.streaming.runner import run_all_until
 
-LATE_AFTER_DAYS = 14
-
-
-def _utc_day(ts: str):
-    return F.date_add(F.lit("1970-01-01").cast("date"),
-                      F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
-
-
 def stream_daily_means(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        schema: T.StructType, fmt: str = "parquet", files_per_batch: int = 1,
                        late_after_days: int = LATE_AFTER_DAYS,
@@ -35,7 +28,7 @@ def stream_daily_means(spark: SparkSession, landing: str, out: str, checkpoint:
     rows = drop_missing_text(
         spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", files_per_batch)
         .options(**options).load(landing), ["sub_region_1"])
-    late = F.datediff(_utc_day("landed_at"), F.col("date")) > late_after_days
+    late = F.datediff(utc_day("landed_at"), F.col("date")) > late_after_days
     tagged = rows.withColumn("_late", late)
     on_time = (tagged.filter(~F.col("_late"))
                .withColumn("_day", F.col("date").cast("timestamp"))
