@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.llm.text_arrays import PieceCodes, binary_column, encode_pieces, text_slices
+from aeolus.llm.text_arrays import (
+    SLICE_BYTES,
+    PieceCodes,
+    after_letters,
+    binary_column,
+    encode_pieces,
+    text_slices,
+)
 from aeolus.session import ship_package
 
 #: How a text splits into pre-tokens before any merge.
@@ -153,11 +161,11 @@ def encode_column(tokens: list[bytes], pattern: str = SPLIT_PATTERN):
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BytePairEncoder(vocabulary, pattern)
-        codes = PieceCodes(lambda pieces: [np.array(encoder.encode(p), "<u4").tobytes()
-                                           for p in pieces])
+        codes = PieceCodes(lambda pieces: [array("I", encoder.encode(p)).tobytes() for p in pieces])
         for texts in batches:
-            yield binary_column([encode_pieces(data, offsets, single_spaces(data), codes)
-                                 for data, offsets in text_slices(texts)])
+            yield binary_column([encode_pieces(data, offsets, [single_spaces(data), after_letters(data)],
+                                               codes)
+                                 for data, offsets in text_slices(texts, 4 * SLICE_BYTES)])
 
     return encode
 

@@ -8,15 +8,18 @@ crosses documents and none needs padding.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeolus.llm.text_arrays import (
+    LOWER,
+    SLICE_BYTES,
     PieceCodes,
+    after_letters,
     binary_column,
     encode_pieces,
     runs,
@@ -26,14 +29,19 @@ from aeolus.session import ship_package
 
 WINDOW_TOKENS = 4096
 END_OF_DOCUMENT = 2
+#: First letter after the Latin blocks.
+LATIN_END = "\u0250"
+#: Byte-level vocabularies write bytes without a visible Latin-1 character as
+#: code points from 256 on, counted upwards from byte 0.
+BYTE_LETTERS = {b: 256 + 33 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
 def word_token_ids(tokenizer_json: str):
     """A column function: text to its token ids (little-endian unsigned 32-bit).
 
-    ``tokenizer_json`` is a tokenizer that drops white space and marks word
-    ends, so a text may be cut before any word without changing its ids;
-    repeated words are tokenized once. Strings of special tokens inside a text
+    ``tokenizer_json`` is a tokenizer that lower-cases, drops white space and
+    never joins a letter with a digit or punctuation mark. So a text may be cut
+    there without changing its ids, and repeated words are tokenized once. Strings of special tokens inside a text
     are ordinary text. Null and empty texts have no ids.
     """
     @F.arrow_udf("binary")
@@ -43,14 +51,28 @@ def word_token_ids(tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
 
-        def ids(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in found]
+        merge = tokenizer.model.tokenize
+
+        def ids(pieces: list[str]) -> list[bytes]:
+            # Latin words need no normalisation or splitting, only merging
+            words = [piece.lower() for piece in pieces]
+            latin = [word.isalpha() and max(word) < LATIN_END for word in words]
+            others = iter(tokenizer.encode_batch_fast(
+                [piece for piece, plain in zip(pieces, latin) if not plain],
+                add_special_tokens=False))
+            return [array("I", [x.id for x in merge(word.encode().decode("latin-1")
+                                                    .translate(BYTE_LETTERS))]
+                          if plain else next(others).ids).tobytes()
+                    for word, plain in zip(words, latin)]
 
         codes = PieceCodes(ids)
         for texts in batches:
-            yield binary_column([encode_pieces(data, offsets, runs(data, offsets)[0], codes)
-                                 for data, offsets in text_slices(texts)])
+            parts = []
+            for data, offsets in text_slices(texts, 4 * SLICE_BYTES):
+                starts, ends, _ = runs(data, offsets)
+                parts.append(encode_pieces(LOWER[data], offsets,
+                                           [starts, ends, after_letters(data)], codes))
+            yield binary_column(parts)
 
     return encode
 

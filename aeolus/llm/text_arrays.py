@@ -25,10 +25,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (bytes, offsets) for consecutive groups of texts; null reads as empty.
 
-    Text i of a group is ``bytes[offsets[i]:offsets[i + 1]]``.
+    A group has about ``size`` bytes. Text i of a group is ``bytes[offsets[i]:offsets[i + 1]]``.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -40,7 +40,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(column))
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
@@ -95,29 +95,50 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+#: Visible ASCII characters other than letters.
+MARK = np.zeros(256, bool)
+MARK[0x21:0x7F] = ~LETTER[0x21:0x7F]
+
+
+def after_letters(data: np.ndarray) -> np.ndarray:
+    """Where an ASCII letter is followed by an ASCII digit or punctuation mark."""
+    return np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]]) + 1
+
+
 class PieceCodes:
     """Remembers the bytes that ``encode`` gives for each distinct piece of text.
 
-    ``encode`` maps a list of distinct strings to a list of byte strings. At
-    most ``limit`` answers are kept; beyond it they are worked out anew.
+    ``encode`` maps a list of distinct strings to a list of byte strings; it is
+    called with few strings at a time, as tokenizers need much memory for each.
+    When ``limit`` answers are kept, those not used since the last time that
+    this happened are forgotten, to be worked out anew when needed.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000):
         self.encode, self.limit = encode, limit
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self.known]
-        if not new:
-            return [self.known[p] for p in pieces]
-        if len(self.known) + len(new) > self.limit:
-            self.known = {}
-            new = pieces
-        self.known.update(zip(new, self.encode(new), strict=True))
-        return [self.known[p] for p in pieces]
-
-
-def encode_pieces(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray,
+        if len(self.recent) > self.limit:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        missing = []
+        for piece in pieces:
+            if piece not in recent:
+                if piece in older:
+                    recent[piece] = older[piece]
+                else:
+                    missing.append(piece)
+        for i in range(0, len(missing), 2000):
+            some = missing[i:i + 2000]
+            recent.update(zip(some, self.encode(some), strict=True))
+        return [recent[piece] for piece in pieces]
+
+
+def encode_pieces(data: np.ndarray, offsets: np.ndarray, cuts: list[np.ndarray],
                   codes: PieceCodes) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate, text by text, the codes of the pieces between ``cuts``.
 
@@ -125,19 +146,20 @@ def encode_pieces(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray,
     codes. Returns the codes' bytes and where each text's bytes begin and end.
     """
     mark = np.zeros(len(data) + 1, bool)
-    mark[cuts] = True
-    mark[offsets] = True
-    cuts = np.flatnonzero(mark)
-    if len(cuts) < 2:
+    for at in (*cuts, offsets):
+        mark[at] = True
+    edges = np.flatnonzero(mark)
+    if len(edges) < 2:
         return np.zeros(0, np.uint8), np.zeros(len(offsets), np.int64)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)),
+    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges),
                                               pa.py_buffer(np.ascontiguousarray(data)))
     coded = pieces.dictionary_encode()
-    joined = pa.array(codes(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    joined = pa.array(codes(distinct), pa.large_binary()).take(coded.indices)
     _, ends, content = joined.buffers()
-    ends = np.frombuffer(ends, np.int64)[:len(cuts)]
+    ends = np.frombuffer(ends, np.int64)[:len(edges)]
     content = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
-    return content[:ends[-1]], ends[np.searchsorted(cuts, offsets)]
+    return content[:ends[-1]], ends[np.searchsorted(edges, offsets)]
 
 
 def binary_column(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
