@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeolus.llm import byte_bpe, length_buckets
+from aeolus.llm import byte_bpe, language_profiles, length_buckets, quality_grades
 from aeolus.sources.tables import read_table
 
 
@@ -32,3 +32,14 @@ def encoded_documents(spark: SparkSession, folder: str,
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     return byte_bpe.bpe_digest(read_table(spark, folder, "documents"),
                                vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is good enough to keep."""
+    return quality_grades.grade_documents(read_table(spark, folder, "documents"),
+                                          read_table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those that are not held out."""
+    return language_profiles.identify_languages(read_table(spark, folder, "documents"))
