@@ -179,8 +179,14 @@ def decode_column(tokens: list[bytes]):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pa.array(tokens, pa.large_binary())
         for column in batches:
-            yield pa.array([b"".join(vocabulary.take(pa.array(np.frombuffer(ids, "<u4"))).to_pylist())
-                            if ids else b"" for ids in column.to_pylist()], pa.binary())
+            parts = []
+            for ids, offsets in text_slices(column):
+                joined = vocabulary.take(pa.array(np.ascontiguousarray(ids).view("<u4")))
+                _, ends, content = joined.buffers()
+                ends = np.frombuffer(ends, np.int64)[:len(joined) + 1] if len(joined) else np.zeros(1, int)
+                content = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
+                parts.append((content[:ends[-1]], ends[offsets // 4]))
+            yield binary_column(parts)
 
     return decode
 

@@ -26,13 +26,15 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (bytes, offsets) for consecutive groups of texts; null reads as empty.
+    """Yield (bytes, offsets) for consecutive groups of texts (or binary values).
 
+    Null reads as empty.
     A group has about ``size`` bytes. Text i of a group is ``bytes[offsets[i]:offsets[i + 1]]``.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    kind = pa.large_binary() if pa.types.is_binary(column.type) else pa.large_string()
+    column = pc.fill_null(column.cast(kind), pa.scalar(b"", pa.binary()).cast(kind))
     if not len(column):
         return
     _, ends, content = column.buffers()
