@@ -12,7 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeolus.llm import byte_bpe, language_profiles, length_buckets, quality_grades
+from aeolus.llm import (
+    byte_bpe,
+    contextual_pii,
+    language_profiles,
+    length_buckets,
+    quality_grades,
+    shingle_join,
+)
 from aeolus.sources.tables import read_table
 
 
@@ -43,3 +50,13 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from those that are not held out."""
     return language_profiles.identify_languages(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return shingle_join.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document, by form and by context."""
+    return contextual_pii.find_personal_data(read_table(spark, folder, "documents"))
