@@ -4,14 +4,15 @@ Documents are the rows and shingles the columns of an incidence matrix; the
 product with its transpose counts the shingles that two documents share. Only
 columns that can matter are multiplied: with shingles ranked from rare to
 frequent, two sets that are similar enough must meet in the first few of each
-(how many follows from their sizes). Documents that meet in such a column are
-brought together with its first document, and the product of each such block is
-taken in column strips, dropping rows that can no longer reach the bound.
+(how many follows from their sizes). Documents that meet in such a column form a
+block with its first document. A product over a sample of columns splits blocks
+that met by chance, and the product over all columns, taken in strips that drop
+rows which can no longer reach the bound, decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ SKETCH_PIECES = 16
 #: Incidences that one task groups, and documents on a side of one product.
 BUCKET_ENTRIES = 1_000_000
 TILE = 1024
+#: Smallest hashes of a set that screen it. Linked sets share about three quarters
+#: of them; the chance that they share less than one quarter is below 1e-15.
+SAMPLE = 64
 #: Slots of the bitmap that tells which documents' shingles are needed (a prime).
 BITMAP = 8_388_593
 
@@ -67,15 +71,16 @@ def signature(shingles: np.ndarray) -> int:
 
 
 def digest_sets(docs: DataFrame) -> DataFrame:
-    """Set size and signature of each document, and the parts of a frequency sketch."""
+    """Set size, signature and sample of each document, and the parts of a frequency sketch."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH, np.uint32)
         for batch in batches:
-            sizes, signatures = [], []
+            sizes, signatures, samples = [], [], []
             waiting: list[np.ndarray] = []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
                 signatures.append(signature(shingles))
+                samples.append((shingles[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes())
                 waiting.append(shingles)
                 if len(waiting) == 1000 or len(sizes) == batch.num_rows:
                     counts += np.bincount((np.concatenate(waiting) % np.uint64(SKETCH)).astype(np.int64),
@@ -84,18 +89,17 @@ def digest_sets(docs: DataFrame) -> DataFrame:
             none = pa.nulls(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()),
-                 none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "piece", "counts"])
+                 pa.array(samples, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "sample", "piece", "counts"])
         none = pa.nulls(SKETCH_PIECES, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(SKETCH_PIECES), pa.int32()),
+            [none, none, none, pa.nulls(SKETCH_PIECES, pa.binary()), pa.array(range(SKETCH_PIECES), pa.int32()),
              pa.array([part.tobytes() for part in np.split(counts, SKETCH_PIECES)], pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "piece", "counts"])
+            ["doc_id", "n_shingles", "set_id", "sample", "piece", "counts"])
 
-    path = scratch_path(docs.sparkSession, "shingle-digests")
-    docs.select("doc_id", "text").mapInArrow(
-        digest, "doc_id long, n_shingles long, set_id long, piece int, counts binary").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(docs.select("doc_id", "text").mapInArrow(
+        digest, "doc_id long, n_shingles long, set_id long, sample binary, piece int, counts binary"),
+        "shingle-digests")
 
 
 def frequency_levels(digests: DataFrame) -> np.ndarray:
@@ -167,8 +171,21 @@ def meeting_places(docs: DataFrame, levels: np.ndarray, buckets: int) -> DataFra
             .applyInArrow(meet, "hub long, set_id long").distinct())
 
 
-def linked_rows(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set the first one that it is linked with, directly or by others."""
+def shared_by_linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Least overlap of linked sets of these sizes."""
+    return -(-PERCENT * (a + b) // (100 + PERCENT))
+
+
+def shared_by_samples(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Least overlap of samples of these sizes for which their sets may be linked."""
+    return -(-np.maximum(a, b) // 4)
+
+
+def linked_rows(sets: list[np.ndarray], least: Callable) -> np.ndarray:
+    """For each set the first one that it is linked with, directly or by others.
+
+    Two sets are linked if they share at least ``least(size, size)`` members.
+    """
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), sizes)
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -176,7 +193,7 @@ def linked_rows(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[shared], column[shared]
     _, column = np.unique(column, return_inverse=True)
     width = max(256, (4 << 20) // len(sets))
-    need = -(-PERCENT * (sizes[:, None] + sizes) // (100 + PERCENT))
+    need = least(sizes[:, None], sizes)
     overlap = np.zeros(need.shape, np.float32)
     alive = np.ones(len(sets), bool)
     left = np.bincount(row, minlength=len(sets))
@@ -196,10 +213,10 @@ def linked_rows(sets: list[np.ndarray]) -> np.ndarray:
     np.fill_diagonal(links, True)
     first = np.arange(len(sets))
     while True:
-        least = np.where(links, first, len(sets)).min(1)
-        if (least == first).all():
+        reached = np.where(links, first, len(sets)).min(1)
+        if (reached == first).all():
             return first
-        first = least
+        first = reached
 
 
 def needed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -224,6 +241,25 @@ def needed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles binary").join(wanted, "doc_id")
 
 
+def in_tiles(members: DataFrame) -> DataFrame:
+    """``members`` (hub, set_id) dealt to pairs of tiles (hub, i, j) of bounded size.
+
+    Every two members of a hub meet in some pair of tiles.
+    """
+    tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    return (members.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+            .select("hub", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"),
+                    "set_id"))
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Each document's doc_id, n_shingles and component_id.
 
@@ -236,33 +272,36 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     digests = digest_sets(docs)
     levels = frequency_levels(digests)
-    of_docs = digests.where("piece is null").select("doc_id", "n_shingles", "set_id")
+    of_docs = digests.where("piece is null")
     entries = (of_docs.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - PERCENT) // 100
-    spark = docs.sparkSession
-    path = scratch_path(spark, "shingle-hubs")
-    meeting_places(docs, levels, entries // BUCKET_ENTRIES + 1).write.parquet(path)
-    members = spark.read.parquet(path)
-    owners = of_docs.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
-    wanted = members.select("set_id").distinct().join(owners, "set_id").select(
-        F.col("owner").alias("doc_id"), "set_id")
-    # large blocks are multiplied tile by tile
-    tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    tile = F.pmod(F.xxhash64("set_id"), "tiles")
-    placed = (members.join(tiles, "hub").withColumn("tile", tile)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-              .select("hub", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"),
-                      "set_id"))
+    owners = (of_docs.where("n_shingles > 0").groupBy("set_id")
+              .agg(F.min("doc_id").alias("owner"), F.any_value("sample").alias("sample")))
+    members = stored(meeting_places(docs, levels, entries // BUCKET_ENTRIES + 1), "shingle-hubs")
+
+    def screen(table: pa.Table) -> pa.Table:
+        sets = table["set_id"].to_numpy()
+        order = np.argsort(sets)  # so that a group is named alike wherever it is found
+        samples = table["sample"].to_pylist()
+        first = linked_rows([np.frombuffer(samples[i], np.uint32) for i in order], shared_by_samples)
+        group = np.bincount(first, minlength=len(first))[first] > 1
+        return pa.table({"hub": sets[order][first[group]], "set_id": sets[order][group]})
 
     def multiply(table: pa.Table) -> pa.Table:
         owner = table["doc_id"].to_numpy()
-        first = linked_rows([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
+        first = linked_rows([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()],
+                            shared_by_linked)
         tied = first != np.arange(len(first))
         return pa.table({"a": owner[tied], "b": owner[first[tied]]})
 
-    links = (placed.join(needed_sets(docs, wanted), "set_id").groupBy("hub", "i", "j")
+    samples = owners.select("set_id", "sample")
+    members = stored(in_tiles(members).join(samples, "set_id").groupBy("hub", "i", "j")
+                     .applyInArrow(screen, "hub long, set_id long").distinct(), "shingle-groups")
+    wanted = members.select("set_id").distinct().join(owners, "set_id").select(
+        F.col("owner").alias("doc_id"), "set_id")
+    links = (in_tiles(members).join(needed_sets(docs, wanted), "set_id").groupBy("hub", "i", "j")
              .applyInArrow(multiply, "a long, b long"))
     roots = connected_components(links)
-    return (of_docs.join(owners, "set_id", "left").join(roots, F.col("owner") == F.col("id"), "left")
+    return (of_docs.join(owners.select("set_id", "owner"), "set_id", "left").join(roots, F.col("owner") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
                     .otherwise(F.coalesce("root", "owner")).alias("component_id")))
 
