@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeolus.llm import (
     byte_bpe,
@@ -19,6 +20,7 @@ from aeolus.llm import (
     length_buckets,
     quality_grades,
     shingle_join,
+    vector_search,
 )
 from aeolus.sources.tables import read_table
 
@@ -60,3 +62,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Places of personal data in every document, by form and by context."""
     return contextual_pii.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding among all others."""
+    return vector_search.nearest_by_inner_product(read_table(spark, folder, "embeddings"),
+                                                  F.col("vec_id") % 50 == 0)

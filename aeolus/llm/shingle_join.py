@@ -27,8 +27,8 @@ WORDS = 5
 #: Documents link from this many hundredths of Jaccard similarity on.
 PERCENT = 75
 #: Counters of the frequency sketch. It only ranks shingles, so its size affects speed alone.
-SKETCH = 1 << 20
-SKETCH_PIECES = 16
+SKETCH = 1 << 22
+SKETCH_PIECES = 64
 #: Incidences that one task groups, and documents on a side of one product.
 BUCKET_ENTRIES = 1_000_000
 TILE = 1024
@@ -105,13 +105,16 @@ def digest_sets(docs: DataFrame) -> DataFrame:
 def frequency_levels(digests: DataFrame) -> np.ndarray:
     """Level of each sketch counter: 0 for usual counts, one more for each doubling."""
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.uint32).astype(np.int64) for part in table["counts"].to_pylist())
-        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = np.zeros(SKETCH // SKETCH_PIECES, np.int64)
+        for part in table["counts"]:
+            total += np.frombuffer(part.as_buffer(), np.uint32)
+        np.minimum(total, 2 ** 32 - 1, out=total)
+        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.astype(np.uint32).tobytes()], pa.binary())})
 
     parts = (digests.where("piece is not null").select("piece", "counts").groupBy("piece")
              .applyInArrow(add, "piece int, counts binary").orderBy("piece").collect())
-    counts = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in parts]
-                            or [np.zeros(SKETCH, np.int64)])
+    counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in parts]
+                            or [np.zeros(SKETCH, np.uint32)])
     return np.log2(np.maximum(counts / (2 * counts.mean() + 8), 0.5) * 2).astype(np.uint8)
 
 
@@ -192,7 +195,7 @@ def linked_rows(sets: list[np.ndarray], least: Callable) -> np.ndarray:
     shared = counts[column] > 1
     row, column = row[shared], column[shared]
     _, column = np.unique(column, return_inverse=True)
-    width = max(256, (4 << 20) // len(sets))
+    width = min(max(256, (4 << 20) // len(sets)), int(column.max(initial=0)) + 1)
     need = least(sizes[:, None], sizes)
     overlap = np.zeros(need.shape, np.float32)
     alive = np.ones(len(sets), bool)
