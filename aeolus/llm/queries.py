@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aeolus.llm import (
     byte_bpe,
+    class_ngrams,
     contextual_pii,
     language_profiles,
     length_buckets,
@@ -68,3 +69,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best partners of every fiftieth embedding among all others."""
     return vector_search.nearest_by_inner_product(read_table(spark, folder, "embeddings"),
                                                   F.col("vec_id") % 50 == 0)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under word frequencies and the class model."""
+    return class_ngrams.score_texts(read_table(spark, folder, "documents"))
