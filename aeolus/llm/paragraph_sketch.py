@@ -99,21 +99,27 @@ def differing(left: Column, right: Column) -> Column:
     many tables as the sets' sizes call for, each for the digests with certain
     bits; and a table that still can't be peeled gives way to its own digests.
     """
-    tables = F.pow(F.lit(2), F.ceil(F.log2((F.size(left) + F.size(right)) / LOAD + 1))).cast("long")
+    bits = F.ceil(F.log2((F.size(left) + F.size(right)) / LOAD + 1)).cast("int")
 
-    def share(digests: Column, part: Column, parts: Column) -> Column:
-        return F.filter(digests, lambda d: F.shiftrightunsigned(d, 32).bitwiseAND(parts - 1) == part)
+    def share(digests: Column, shift: int, part: Column, parts: Column) -> Column:
+        return F.filter(digests, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND(parts - 1) == part)
 
-    def larger(parts: Column) -> Column:
+    def over_parts(l: Column, r: Column, shift: int, parts: Column, count) -> Column:
         return F.aggregate(
             F.sequence(F.lit(0).cast("long"), parts - 1), F.lit(0),
-            lambda total, part: total + let(
-                F.struct(share(left, part, parts).alias("l"), share(right, part, parts).alias("r")),
-                lambda s: F.coalesce(peel(table(s["l"]), table(s["r"])),
-                                     F.size(F.array_except(s["l"], s["r"]))
-                                     + F.size(F.array_except(s["r"], s["l"])))))
-
-    return F.coalesce(peel(table(left), table(right)), let(tables, larger))
+            lambda total, part: total + let(F.struct(share(l, shift, part, parts).alias("l"),
+                                                     share(r, shift, part, parts).alias("r")), count))
+
+    def one_table(s: Column) -> Column:
+        return F.coalesce(peel(table(s["l"]), table(s["r"])),
+                          F.size(F.array_except(s["l"], s["r"])) + F.size(F.array_except(s["r"], s["l"])))
+
+    # split in two steps, so that long texts aren't searched once for each table
+    half = F.floor(bits / 2)
+    outer, inner = (F.pow(F.lit(2), n).cast("long") for n in (half, bits - half))
+    larger = over_parts(left, right, 48, outer,
+                        lambda s: over_parts(s["l"], s["r"], 32, inner, one_table))
+    return F.coalesce(peel(table(left), table(right)), larger)
 
 
 def likeness(left: Column, right: Column) -> Column:
