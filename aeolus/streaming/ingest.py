@@ -16,8 +16,13 @@ from aeolus.plans.workload import bronze_mobility, bronze_weather
 from aeolus.streaming.runner import run_until
 
 
-def _landing_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str,
-                    files_per_batch: int, **options) -> DataFrame:
+#: Most files that one micro-batch reads.
+FILES_PER_BATCH = 10_000
+
+
+def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str,
+                   files_per_batch: int, **options) -> DataFrame:
+    """The files of a landing folder as a stream."""
     return (spark.readStream.format(fmt).schema(schema)
             .option("maxFilesPerTrigger", files_per_batch).options(**options).load(folder))
 
@@ -33,23 +38,23 @@ def _run_to_sink(rows: DataFrame, sink: str, checkpoint: str,
 
 
 def ingest_weather_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                          schema: T.StructType, fmt: str = "parquet", files_per_batch: int = 1,
+                          schema: T.StructType, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH,
                           stop_after_batches: int | None = None, **options) -> DataFrame:
     """Stream landed weather documents into silver daily rows.
 
     ``ingestion_time`` is the time of the micro-batch that wrote the row.
     Returns the sink's committed rows.
     """
-    docs = _landing_stream(spark, landing, schema, fmt, files_per_batch, **options)
+    docs = landing_stream(spark, landing, schema, fmt, files_per_batch, **options)
     _run_to_sink(silver_weather_rows(bronze_weather(docs)), sink, checkpoint, stop_after_batches)
     return spark.read.parquet(sink)
 
 
 def ingest_mobility_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                           schema: T.StructType, fmt: str = "parquet", files_per_batch: int = 1,
+                           schema: T.StructType, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH,
                            stop_after_batches: int | None = None, **options) -> DataFrame:
     """Stream mobility report rows through bronze stamping and silver cleaning."""
-    reports = _landing_stream(spark, landing, schema, fmt, files_per_batch, **options)
+    reports = landing_stream(spark, landing, schema, fmt, files_per_batch, **options)
     _run_to_sink(silver_mobility_rows(bronze_mobility(reports)), sink, checkpoint,
                  stop_after_batches)
     return spark.read.parquet(sink)

@@ -1,12 +1,11 @@
 """Streaming daily area mobility means with late rows set aside.
 
 A row is late when the UTC day it landed is more than ``late_after_days``
-after its date. On-time rows are aggregated per area and day under a
-watermark on the date, so the state of a day is dropped once no on-time row
-for it can still arrive; late rows go to a side output. Each micro-batch
-appends the groups it changed under its batch id (replacing that batch's
-folder if the batch is re-run), and the final table takes each group's last
-version, joined with the late-row counts from the side output.
+after its date. Each micro-batch is summed on its own: its on-time sums and
+counts per area and day, and its late rows, are stored under the batch's
+number, replacing that batch's folder if it is run again. The final table adds
+the stored sums up. So no state is held between batches, and an on-time row
+counts whatever order the files arrive in.
 """
 
 from __future__ import annotations
@@ -15,62 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeolus.operators.reshape import drop_missing_text
 from aeolus.functions.columns import utc_day
+from aeolus.operators.reshape import drop_missing_text
 from aeolus.schemas import LATE_AFTER_DAYS, MOBILITY_PCT
-from aeolus.streaming.runner import run_all_until
+from aeolus.sources.layers import read_layer
+from aeolus.streaming.ingest import FILES_PER_BATCH, landing_stream
+from aeolus.streaming.runner import run_until
+
+#: What a batch stores for each area and day.
+BATCH_SUMS = T.StructType(
+    [T.StructField("sub_region_1", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(f"sum_{c}", T.DoubleType()) for c in MOBILITY_PCT]
+    + [T.StructField(f"n_{c}", T.LongType()) for c in MOBILITY_PCT]
+    + [T.StructField("on_time_rows", T.LongType()), T.StructField("late_rows", T.LongType())])
+
 
 def stream_daily_means(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       schema: T.StructType, fmt: str = "parquet", files_per_batch: int = 1,
+                       schema: T.StructType, fmt: str = "parquet",
+                       files_per_batch: int = FILES_PER_BATCH,
                        late_after_days: int = LATE_AFTER_DAYS,
                        stop_after_batches: int | None = None, **options) -> DataFrame:
-    """Run (or resume) the stream, then return the current daily means table."""
-    rows = drop_missing_text(
-        spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        .options(**options).load(landing), ["sub_region_1"])
-    late = F.datediff(utc_day("landed_at"), F.col("date")) > late_after_days
-    tagged = rows.withColumn("_late", late)
-    on_time = (tagged.filter(~F.col("_late"))
-               .withColumn("_day", F.col("date").cast("timestamp"))
-               .withWatermark("_day", f"{late_after_days + 1} days")
-               .groupBy("sub_region_1", "_day")
-               .agg(*[F.sum(c).alias(f"_sum_{c}") for c in MOBILITY_PCT],
-                    *[F.count(c).alias(f"_n_{c}") for c in MOBILITY_PCT],
-                    F.count(F.lit(1)).alias("on_time_rows")))
-
-    def write_changed(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{out}/on_time"))
+    """Run (or resume) the stream, then return the current daily means table.
 
-    def start_on_time(trigger):
-        writer = (on_time.writeStream.outputMode("update").foreachBatch(write_changed)
-                  .option("checkpointLocation", f"{checkpoint}/on_time"))
-        return trigger(writer).start()
+    Late rows are stored whole under ``out``/late, sums under ``out``/sums.
+    """
+    rows = drop_missing_text(landing_stream(spark, landing, schema, fmt, files_per_batch, **options),
+                             ["sub_region_1"])
+    late = F.coalesce(F.datediff(utc_day("landed_at"), F.col("date")) > late_after_days, F.lit(False))
 
-    def start_late(trigger):
-        writer = (tagged.filter(F.col("_late")).drop("_late").writeStream.format("parquet")
-                  .option("checkpointLocation", f"{checkpoint}/late")
-                  .option("path", f"{out}/late"))
-        return trigger(writer).start()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        on_time = F.when(~late, True)
+        sums = batch.groupBy("sub_region_1", "date").agg(
+            *[F.sum(F.when(on_time, F.col(c))).alias(f"sum_{c}") for c in MOBILITY_PCT],
+            *[F.count(F.when(on_time, F.col(c))).alias(f"n_{c}") for c in MOBILITY_PCT],
+            F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows"))
+        sums.write.mode("overwrite").parquet(f"{out}/sums/batch={batch_id}")
+        batch.filter(late).write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
 
-    run_all_until([start_on_time, start_late], stop_after_batches)
+    run_until(lambda trigger: trigger(rows.writeStream.foreachBatch(store).option(
+        "checkpointLocation", checkpoint)).start(), stop_after_batches)
     return daily_means_table(spark, out)
 
 
 def daily_means_table(spark: SparkSession, out: str) -> DataFrame:
-    """The final means: each group's last emitted version plus its late rows."""
-    versions = spark.read.parquet(f"{out}/on_time")
-    fields = [c for c in versions.columns if c not in ("sub_region_1", "_day", "batch_id")]
-    current = (versions.groupBy("sub_region_1", "_day")
-               .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("_v"))
-               .select("sub_region_1", "_day", *[F.col("_v").getField(c).alias(c)
-                                                 for c in fields]))
-    late = (spark.read.parquet(f"{out}/late").groupBy("sub_region_1", "date")
-            .agg(F.count(F.lit(1)).alias("late_rows")))
-    means = current.select(
-        "sub_region_1", F.col("_day").cast("date").alias("date"),
-        *[F.try_divide(F.col(f"_sum_{c}"), F.col(f"_n_{c}")).alias(c) for c in MOBILITY_PCT],
-        F.col("on_time_rows").cast("bigint").alias("on_time_rows"))
-    return (means.join(late, ["sub_region_1", "date"], "left")
-            .withColumn("late_rows", F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint")))
+    """Means of the on-time rows of all batches; groups with only late rows are left out."""
+    sums = read_layer(spark, f"{out}/sums", schema=BATCH_SUMS)
+    if sums is None:
+        sums = spark.createDataFrame([], BATCH_SUMS)
+    total = (sums.groupBy("sub_region_1", "date")
+             .agg(*[F.sum(c).alias(c) for c in BATCH_SUMS.fieldNames()[2:]])
+             .filter("on_time_rows > 0"))
+    return total.select("sub_region_1", "date", *[F.try_divide(f"sum_{c}", f"n_{c}").alias(c)
+                                                  for c in MOBILITY_PCT], "on_time_rows", "late_rows")

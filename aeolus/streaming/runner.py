@@ -1,4 +1,4 @@
-"""Running streaming queries in bounded steps: stop part-way, resume from progress."""
+"""Running streaming queries until their source is drained, or part of the way."""
 
 from __future__ import annotations
 
@@ -7,52 +7,26 @@ from collections.abc import Callable
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-
-def batches_with_input(query: StreamingQuery) -> int:
-    """Micro-batches of ``query`` so far that read at least one row."""
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-
-
 Starter = Callable[[Callable[[DataStreamWriter], DataStreamWriter]], StreamingQuery]
 
 
-def run_until(start: Starter, stop_after_batches: int | None = None,
-              timeout_s: float = 600.0) -> StreamingQuery:
-    """Run one stream to completion, or stop it after some batches."""
-    return run_all_until([start], stop_after_batches, timeout_s)[0]
-
-
-def run_all_until(starts: list[Starter], stop_after_batches: int | None = None,
-                  timeout_s: float = 600.0) -> list[StreamingQuery]:
-    """Run streams side by side to completion, or stop each after some batches.
+def run_until(start: Starter, stop_after_batches: int | None = None) -> StreamingQuery:
+    """Run one stream over everything available, however long that takes.
 
-    Each ``start`` receives a function that sets the trigger and returns the
-    started query. With ``stop_after_batches`` the queries run with a
-    processing-time trigger and each is stopped once that many batches with
-    input have committed; otherwise they drain everything available and end.
+    ``start`` receives a function that sets the trigger and returns the started
+    query. With ``stop_after_batches`` the query is stopped once that many
+    batches with input have committed; it ends by itself if there are fewer.
     """
-    if stop_after_batches is None:
-        queries = [start(lambda w: w.trigger(availableNow=True)) for start in starts]
-        deadline = time.monotonic() + timeout_s
-        for query in queries:
-            query.awaitTermination(max(1.0, deadline - time.monotonic()))
-        for query in queries:
-            if query.isActive:
-                query.stop()
-                raise TimeoutError("stream did not drain in time")
-    else:
-        queries = [start(lambda w: w.trigger(processingTime="0 seconds")) for start in starts]
-        deadline = time.monotonic() + timeout_s
-        pending = list(queries)
-        while pending and time.monotonic() < deadline:
-            for query in list(pending):
-                if not query.isActive or batches_with_input(query) >= stop_after_batches:
-                    query.stop()
-                    pending.remove(query)
-            time.sleep(0.1)
-        for query in pending:
-            query.stop()
-    for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
-    return queries
+    query = start(lambda writer: writer.trigger(availableNow=True))
+    try:
+        if stop_after_batches is None:
+            query.awaitTermination()
+        done: set[int] = set()
+        while query.isActive and len(done) < stop_after_batches:
+            done.update(p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0)
+            time.sleep(0.05)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
