@@ -2,34 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeolus.functions.columns import round_half_away
 
-log = logging.getLogger(__name__)
-
-#: Largest lookup, in rows, that is shipped to every task as a broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 UNKNOWN_REGION = "Unknown"
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only after checking its row count.
-
-    Past the limit the side is returned unchanged and the planner (with AQE
-    runtime statistics) chooses a shuffled join instead.
-    """
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(small)
-    log.warning("lookup has more than %d rows; not broadcasting it", max_rows)
-    return small
-
-
 def region_cells(grid: DataFrame) -> DataFrame:
     """The grid keyed by coordinates, one cell per pair (lowest cell id wins)."""
     return (grid
@@ -46,9 +26,9 @@ def assign_region(df: DataFrame, grid: DataFrame, latitude: str = "latitude",
     Both coordinates are rounded half away from zero to ``digits`` places and
     must equal a cell's. Unmatched rows, and rows with a null coordinate, get
     ``default`` and a null sub-region. The row count never changes: the
-    lookup is made unique on its key before a left join against a broadcast.
+    lookup is made unique on its key before a left join.
     """
-    cells = bounded_broadcast(region_cells(grid))
+    cells = region_cells(grid)
     keyed = df.withColumns({
         "_lat_key": round_half_away(latitude, digits),
         "_lon_key": round_half_away(longitude, digits),

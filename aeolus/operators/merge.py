@@ -2,8 +2,9 @@
 
 The winner of each key is picked with ``max_by`` over an ordering struct in
 a single aggregation, which combines partially on every task before the
-shuffle. Because the ordering is total, merging is idempotent and the
-result does not depend on the order in which batches arrive.
+shuffle, so a key with very many versions doesn't land in one task. Because
+the ordering is total, merging is idempotent and the result does not depend
+on the order in which batches arrive.
 """
 
 from __future__ import annotations
@@ -11,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.sources.layers import read_layer, write_layer
-
-#: Upper bound on distinct partition values an update may touch; they are
-#: brought to the driver to prune the read of the target table.
-MAX_TOUCHED_PARTITIONS = 100_000
+from aeolus.sources.layers import read_layer
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
@@ -38,35 +35,31 @@ def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
 
     Existing rows and updates compete per key: changed keys are replaced,
     new keys inserted. With ``partition_by`` (partition column -> expression
-    of the key columns, so that a key always lands in one partition), the
-    table is stored partitioned: only the partitions the updates touch are
-    read, merged and replaced (dynamic partition overwrite), and the rest of
-    the table is never rewritten. The merged rows are checkpointed before
-    the overwrite, so it never reads the files it is replacing, and a
-    restart simply merges again.
+    of the key columns, so that a key always lands in one partition), only
+    the partitions that the updates touch are merged and replaced; a join
+    finds them, however many there are. The merged rows are checkpointed
+    before the overwrite, so it never reads the files it is replacing, and a
+    restart simply merges again. Empty updates leave the table as it is.
     """
     parts = dict(partition_by or {})
+    columns = updates.columns
     updates = updates.withColumns(parts) if parts else updates
-    current = read_layer(spark, path, fmt)
-    if current is None:
-        merged = latest_by_key(updates, keys, order)
-    else:
+    current = read_layer(spark, path, fmt, updates.schema)
+    merged = updates
+    if current is not None:
         if parts:
-            touched = updates.select(*parts).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-            if len(touched) <= MAX_TOUCHED_PARTITIONS:
-                match = F.lit(False)
-                for row in touched:
-                    same = F.lit(True)
-                    for c in parts:
-                        same = same & F.col(c).eqNullSafe(F.lit(row[c]))
-                    match = match | same
-                current = current.filter(match)
-        combined = current.select(*updates.columns).unionByName(updates)
-        merged = latest_by_key(combined, keys, order).checkpoint()
+            touched = updates.select(*[F.col(c).alias(f"_{c}") for c in parts]).distinct()
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts]
+            current = current.join(touched, same, "left_semi")
+        merged = current.unionByName(updates)
+    merged = latest_by_key(merged, keys, order)
+    if current is not None:
+        merged = merged.checkpoint()
+    if parts:
+        # few files for each partition, while a large one is still split
+        merged = merged.hint("rebalance", *[F.col(c) for c in parts])
+    writer = merged.write.format(fmt).mode("overwrite")
     if parts:
-        (merged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).save(path))
-    else:
-        write_layer(merged, path, fmt)
-    table = read_layer(spark, path, fmt)
-    return table.select(*[c for c in updates.columns if c not in parts])
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+    writer.save(path)
+    return read_layer(spark, path, fmt, updates.schema).select(*columns)

@@ -30,6 +30,7 @@ class Rule:
     low: float | None = None
     high: float | None = None
     columns: tuple[str, ...] = field(default_factory=tuple)
+    values: tuple = ()
 
     @property
     def label(self) -> str:
@@ -66,6 +67,11 @@ def between(column: str, low: float, high: float) -> Rule:
     return Rule("between", column, low=low, high=high)
 
 
+def in_set(column: str, values: list) -> Rule:
+    """Every value is one of these; nulls are skipped."""
+    return Rule("in_set", column, values=tuple(values))
+
+
 def max_not_below_min(high_column: str, low_column: str) -> Rule:
     """A row passes only when both are numbers and the first is not below the second."""
     return Rule("max_not_below_min", columns=(high_column, low_column))
@@ -98,26 +104,29 @@ def _numeric(c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def _violations(rule: Rule, present: set[str]) -> Column | None:
-    """Count of breaking rows, as an aggregate; None when not countable."""
+def breaks(rule: Rule) -> Column | None:
+    """Whether a row breaks a value rule; None for rules on the table or its schema."""
     if rule.kind in ("not_null", "null_fraction_at_most"):
-        return F.count_if(F.col(rule.column).isNull()) if rule.column in present else None
+        return F.col(rule.column).isNull()
     if rule.kind == "between":
-        if rule.column not in present:
-            return None
         v = _numeric(rule.column)
-        bad = F.isnan(v) | (v < F.lit(rule.low)) | (v > F.lit(rule.high))
-        return F.count_if(v.isNotNull() & bad)
+        return v.isNotNull() & (F.isnan(v) | (v < F.lit(rule.low)) | (v > F.lit(rule.high)))
+    if rule.kind == "in_set":
+        return F.coalesce(~F.col(rule.column).isin(*rule.values), F.lit(False))
     if rule.kind == "max_not_below_min":
-        hi, lo = rule.columns
-        if hi not in present or lo not in present:
-            return None
-        a, b = _numeric(hi), _numeric(lo)
-        ok = a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b) & (a >= b)
-        return F.count_if(~F.coalesce(ok, F.lit(False)))
+        a, b = (_numeric(c) for c in rule.columns)
+        return ~F.coalesce(~F.isnan(a) & ~F.isnan(b) & (a >= b), F.lit(False))
     return None
 
 
+def _violations(rule: Rule, present: set[str]) -> Column | None:
+    """Count of breaking rows, as an aggregate; None when not countable."""
+    broken = breaks(rule)
+    if broken is None or not present.issuperset(rule.columns or [rule.column]):
+        return None
+    return F.count_if(broken)
+
+
 def _outcome(rule: Rule, present: list[str], n: Column, bad: Column | None) -> tuple[Column, Column]:
     """(success, unexpected_count) of a rule given row count and violations."""
     cols = set(present)

@@ -22,8 +22,8 @@ from aeolus.schemas import (
     MOBILITY_REPORT_COLUMNS,
     extended,
 )
-from aeolus.session import scratch_path, shared_root, ship_package, work_root
-from aeolus.sources.files import read_csv, write_csv
+from aeolus.session import scratch_path, ship_package, table_root, work_root
+from aeolus.sources.files import read_csv, write_named_csv
 from aeolus.sources.layers import create_namespace, publish_table, read_layer
 from aeolus.sources.tables import table_path
 
@@ -97,42 +97,23 @@ def mobility_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
     """
     w = Workload(spark, tables)
     updates = w.mobility_reports.select(*MOBILITY_REPORT_COLUMNS, "report_file", "landed_at")
-    return merge_latest(spark, scratch_path(spark, "mobility_latest"), updates,
+    return merge_latest(spark, f"{table_root(spark, tables)}/mobility_latest", updates,
                         ["place_id", "date"], REVISION_ORDER,
                         partition_by={"month": F.date_format("date", "yyyy-MM")})
 
 
-#: Largest number of repeated row hashes shipped to every task as a broadcast.
-DUPLICATE_HASH_LIMIT = 5_000_000
-
-
 def exact_duplicates(rows: DataFrame) -> DataFrame:
     """Distinct full rows (nulls equal) that occur more than once, with their count.
 
-    Most rows are unique, so grouping on every column would shuffle every
-    full row. Instead a 64-bit hash of each row is counted first (8 bytes per
-    row cross the shuffle, combined map-side), only rows whose hash repeats
-    are kept by a broadcast semi-join (the repeated hashes are checkpointed,
-    so the rows are scanned twice and shuffled only as candidates), and the
-    exact grouping runs on those candidates; hash collisions only add
-    candidates, never false results.
-    When the repeated hashes are too many to broadcast, all rows are grouped
-    directly.
+    Most rows are unique, so a 64-bit hash of each row is counted first (combined
+    map-side), and only rows whose hash repeats are grouped on every column.
+    Hash collisions only add candidates, never false results.
     """
-    from aeolus.operators.lookup import bounded_broadcast
-
     columns = rows.columns
     hashed = rows.withColumn("_h", F.xxhash64(*columns))
-    shared_root(rows.sparkSession)
-    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select("_h").checkpoint())
-    shipped = bounded_broadcast(repeated, DUPLICATE_HASH_LIMIT)
-    if shipped is repeated:
-        candidates = rows
-    else:
-        candidates = hashed.join(shipped, "_h", "left_semi").drop("_h")
-    return (candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1))
+    repeated = hashed.groupBy("_h").count().filter("count > 1").select("_h")
+    return (hashed.join(repeated, "_h", "left_semi").groupBy(*columns)
+            .agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
 
 
 def mobility_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -193,18 +174,20 @@ def mobility_area_name_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mobility_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
-    """Write report rows as CSV grouped by report file, read them back losslessly.
-
-    Files are written under one folder per report file (``report_file=...``)
-    and the report file is recovered from that folder on the way back. The
-    read binds columns by header name, so a reordered header is rejected.
-    """
+    """Write report rows as one CSV file per report, and read them back losslessly."""
     reports = Workload(spark, tables).mobility_reports.select(*MOBILITY_REPORT_COLUMNS,
                                                               "report_file")
     folder = scratch_path(spark, "mobility_csv")
-    write_csv(reports, folder, partition_by=["report_file"])
-    schema = extended(MOBILITY_REPORT, ("report_file", "string"))
-    return read_csv(spark, folder, schema)
+    write_named_csv(reports, folder, "report_file")
+    return landed_reports(spark, folder)
+
+
+def landed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all CSV reports in a landing folder, with each one's ``report_file``.
+
+    Columns are bound by header name, so a file with a reordered header is rejected.
+    """
+    return read_csv(spark, folder, MOBILITY_REPORT, file_column="report_file")
 
 
 def mobility_gold_daily_latest(spark: SparkSession, tables: str) -> DataFrame:

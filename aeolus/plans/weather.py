@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.columns import round_half_away
-from aeolus.operators.lookup import assign_region, bounded_broadcast
+from aeolus.operators.lookup import assign_region
 from aeolus.operators.reshape import (
     conform_weather,
     explode_daily,
@@ -23,7 +23,7 @@ from aeolus.operators.reshape import (
 from aeolus.plans.workload import Workload, bronze_weather
 from aeolus.schemas import DAILY_MEASURES, SILVER_MEASURES, SILVER_WEATHER_COLUMNS
 from aeolus.operators.merge import merge_latest
-from aeolus.session import scratch_path, work_root
+from aeolus.session import table_root, work_root
 from aeolus.sources.layers import create_namespace, publish_table
 
 log = logging.getLogger(__name__)
@@ -117,9 +117,9 @@ def unmatched_region_documents(spark: SparkSession, tables: str) -> DataFrame:
     """
     w = Workload(spark, tables)
     grid = w.region_grid
-    named = bounded_broadcast(grid.select(
+    named = grid.select(
         F.regexp_replace("region", " ", "_").alias("_key"),
-        F.col("latitude").alias("_key_lat"), F.col("longitude").alias("_key_lon")))
+        F.col("latitude").alias("_key_lat"), F.col("longitude").alias("_key_lon"))
     docs = w.weather_docs.select("path", "latitude", "longitude").withColumn(
         "region_key", region_key_of_path())
     hits = docs.join(named, docs["region_key"] == named["_key"], "inner")
@@ -189,7 +189,7 @@ def silver_weather_latest(spark: SparkSession, tables: str) -> DataFrame:
     is idempotent.
     """
     w = Workload(spark, tables)
-    stored = merge_latest(spark, scratch_path(spark, "weather_latest"),
+    stored = merge_latest(spark, f"{table_root(spark, tables)}/weather_latest",
                           positioned_daily_rows(w.weather_docs, w.at),
                           ["latitude", "longitude", "date"],
                           ["file_modified_at", "path", "pos"],

@@ -18,14 +18,17 @@ from aeolus.operators.reshape import add_lineage, silver_mobility_rows, silver_w
 from aeolus.schemas import (
     MOBILITY_FILE_TYPE,
     MOBILITY_PCT,
+    MOBILITY_REPORT,
     MOBILITY_REPORT_COLUMNS,
     MOBILITY_SOURCE,
     SILVER_MEASURES,
+    WEATHER_DOCUMENT,
     WEATHER_DOCUMENT_COLUMNS,
     WEATHER_FILE_TYPE,
     WEATHER_SOURCE,
+    extended,
 )
-from aeolus.session import work_root
+from aeolus.session import table_root
 from aeolus.sources.layers import LayerStore
 from aeolus.sources.tables import read_table
 
@@ -104,11 +107,12 @@ class Workload:
 
     @cached_property
     def store(self) -> LayerStore:
-        return LayerStore(self.spark, f"{work_root(self.spark)}/layers")
+        return LayerStore(self.spark, f"{table_root(self.spark, self.folder)}/layers")
 
     @property
     def weather_docs(self) -> DataFrame:
-        return self.table("weather_docs")
+        schema = extended(WEATHER_DOCUMENT, ("path", "string"), ("file_modified_at", "timestamp"))
+        return read_table(self.spark, self.folder, "weather_docs", schema)
 
     @property
     def region_grid(self) -> DataFrame:
@@ -116,7 +120,8 @@ class Workload:
 
     @property
     def mobility_reports(self) -> DataFrame:
-        return self.table("mobility_reports")
+        schema = extended(MOBILITY_REPORT, ("report_file", "string"), ("landed_at", "timestamp"))
+        return read_table(self.spark, self.folder, "mobility_reports", schema)
 
     @property
     def bronze_weather(self) -> DataFrame:

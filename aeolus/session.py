@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,7 +64,7 @@ def shared_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="aeolus-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    _ROOTS[app] = root.rstrip("/")
+    _ROOTS[app] = qualified(spark, root.rstrip("/"))
     return _ROOTS[app]
 
 
@@ -77,11 +78,24 @@ def work_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/aeolus-{app}"
 
 
+def table_root(spark: SparkSession, folder: str) -> str:
+    """The folder of the tables made from the inputs in ``folder``, the same at each call."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/tables-{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark would find it on."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(target).toString()
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind a ``file:`` or plain path, else None."""
     if path.startswith("file:"):

@@ -29,7 +29,8 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     exprs += [expr.alias(name) for name, expr in (metrics or {}).items()]
     writer = df.observe(obs, *exprs).write.format(fmt).mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # the whole table is replaced, also partitions that have no rows now
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.save(path)
     return dict(obs.get)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(folder: str, name: str) -> str:
@@ -10,6 +11,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan input table ``name`` (one Parquet dataset) under ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Scan input table ``name`` (one Parquet dataset) under ``folder``, as ``schema`` if given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))

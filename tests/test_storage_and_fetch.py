@@ -13,7 +13,7 @@ from aeolus.operators.merge import latest_by_key, merge_latest
 from aeolus.plans.fetch import fetch_documents, newest_usable_documents, usable_response
 from aeolus.schemas import WEATHER_DOCUMENT
 from aeolus.sources.files import discover_files, read_csv, read_json_documents, write_csv
-from aeolus.sources.files import write_document_files
+from aeolus.sources.files import write_document_files, write_named_csv
 from aeolus.sources.layers import LayerStore, read_layer
 from aeolus.sources.transport import Response
 
@@ -180,3 +180,41 @@ def test_bronze_mobility_skips_without_reports(spark, tmp_path):
 
     out = bronze_mobility_ingest(spark, str(tmp_path))
     assert out.count() == 0 and out.columns[-3:] == ["source", "file_type", "ingestion_time"]
+
+
+def test_partitioned_merge_touches_many_partitions_and_takes_no_updates(spark, tmp_path):
+    path = str(tmp_path / "m")
+    part = {"part": F.col("key").cast("string")}
+    old = spark.range(1000).selectExpr("id as key", "1 as version")
+    merge_latest(spark, path, old.limit(0), ["key"], ["version"], partition_by=part)
+    assert merge_latest(spark, path, old, ["key"], ["version"], partition_by=part).count() == 1000
+    new = spark.range(500, 2500).selectExpr("id as key", "2 as version")
+    merge_latest(spark, path, new, ["key"], ["version"], partition_by=part)
+    again = merge_latest(spark, path, new.limit(0), ["key"], ["version"], partition_by=part)
+    assert {r.version: r["count"] for r in again.groupBy("version").count().collect()} == {1: 500, 2: 2000}
+
+
+def test_partitioned_replace_drops_partitions_without_rows(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    store.replace("t", spark.range(10).selectExpr("id", "id % 5 as part"), partition_by=["part"])
+    back, _ = store.replace("t", spark.range(3).selectExpr("id", "id as part"), partition_by=["part"])
+    assert sorted(r.id for r in back.collect()) == [0, 1, 2]
+
+
+def test_named_csv_files_keep_text_and_names(spark, tmp_path):
+    # report-like rows made up for the test, with awkward text
+    rows = [("one.csv", "line\nbreak", 1.0), ("one.csv", "", None), ("one.csv", None, 2.0),
+            ("in/two.csv", 'a,"b" ', -3.0), ("in/two.csv", 'a,"b" ', -3.0)]
+    df = spark.createDataFrame(rows, "file string, note string, value double")
+    write_named_csv(df, str(tmp_path / "csv"), "file")
+    assert {n for n in os.listdir(tmp_path / "csv") if n[0] != "."} == {"one.csv", "in"}
+    back = read_csv(spark, str(tmp_path / "csv"), df.drop("file").schema, file_column="file")
+    assert sorted(back.select(*df.columns).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_discover_lists_empty_and_hidden_files(spark, tmp_path):
+    for name in ["a/_x.json", "a/.y.csv", "full.csv"]:
+        os.makedirs(tmp_path / os.path.dirname(name), exist_ok=True)
+        (tmp_path / name).write_text("x" if name == "full.csv" else "")
+    assert {r.path for r in discover_files(spark, str(tmp_path)).collect()} == {
+        "a/_x.json", "a/.y.csv", "full.csv"}
