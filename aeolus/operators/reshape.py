@@ -111,6 +111,13 @@ def silver_mobility_rows(bronze: DataFrame) -> DataFrame:
     return drop_missing_text(bronze, ["sub_region_1"]).drop(*MOBILITY_UNUSED)
 
 
+def hourly_variables(docs: DataFrame) -> list[str]:
+    """The variables that the hourly documents carry: the usual ones first, then any others."""
+    carried = [f for f in docs.schema["hourly"].dataType.fieldNames() if f != "time"]
+    return sorted(carried, key=lambda v: HOURLY_VARIABLES.index(v) if v in HOURLY_VARIABLES
+                  else len(HOURLY_VARIABLES))
+
+
 def hourly_records(docs: DataFrame, keep: list[str] | None = None,
                    variables: list[str] | None = None) -> DataFrame:
     """One row per document and element of ``hourly.time``.
@@ -120,7 +127,7 @@ def hourly_records(docs: DataFrame, keep: list[str] | None = None,
     end of ``time`` are dropped.
     """
     keep = list(keep if keep is not None else ["doc_id"])
-    variables = list(variables or HOURLY_VARIABLES)
+    variables = list(variables or hourly_variables(docs))
     exploded = docs.select(*keep, "hourly", F.posexplode(F.col("hourly.time")).alias("pos", "time"))
     return exploded.select(
         *keep, "pos", "time",
@@ -137,7 +144,7 @@ def hourly_document(docs: DataFrame, city: str = "Athens",
     run time as UTC ISO text. A document without ``hourly`` keeps an empty
     ``data`` array.
     """
-    variables = list(variables or HOURLY_VARIABLES)
+    variables = list(variables or hourly_variables(docs))
     when = run_timestamp(at)
     metadata = F.struct(
         F.lit(city).alias("city"),

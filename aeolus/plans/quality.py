@@ -11,10 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeolus.operators import quality as Q
 from aeolus.plans.workload import Workload
 from aeolus.schemas import (
+    CHECK_RESULT,
     MOBILITY_UNUSED,
     PARKS,
     RESIDENTIAL,
@@ -144,7 +146,9 @@ def store_results(results: DataFrame, history_path: str, run_id: str) -> None:
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """Every stored check result, with its run id first."""
-    history = spark.read.parquet(history_path)
+    # a fixed schema, as a run id such as 007 would be taken for a number
+    history = spark.read.schema(T.StructType([T.StructField("run_id", T.StringType()), *CHECK_RESULT])
+                                ).parquet(history_path)
     return history.select("run_id", "suite", "rule", "column", "success",
                           "element_count", "unexpected_count")
 

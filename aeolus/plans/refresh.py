@@ -16,23 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeolus.operators.reshape import silver_mobility_rows, silver_weather_rows
 from aeolus.plans import quality as Q
+from aeolus.plans.mobility import landed_reports
 from aeolus.plans.weather import GOLD_NAMESPACE
 from aeolus.plans.workload import bronze_mobility, bronze_weather, gold_weather
+from aeolus.schemas import WEATHER_DOCUMENT
 from aeolus.session import work_root
+from aeolus.sources.files import read_json_documents
 from aeolus.sources.layers import LayerStore, create_namespace, read_layer
 
 log = logging.getLogger(__name__)
 
 
 def refresh_layers(spark: SparkSession, weather_docs: DataFrame | None,
-                   mobility_reports: DataFrame | None, grid: DataFrame, root: str,
+                   mobility_reports: DataFrame | None, grid: DataFrame | None, root: str,
                    run_id: str | None = None, stop_on_failure: bool = False,
                    namespace: str = GOLD_NAMESPACE) -> DataFrame:
     """Rebuild all layers under ``root``; one row per table written with its rows.
 
     Within a layer the weather and mobility tables do not depend on each
     other, so their writes are submitted as two concurrent Spark jobs and
-    share the cluster; the quality checkpoint then waits for both.
+    share the cluster; the quality checkpoint then waits for both. Without
+    ``grid`` there is no gold weather table.
     """
     store = LayerStore(spark, f"{root}/layers")
     history = f"{root}/quality_history"
@@ -66,7 +70,7 @@ def refresh_layers(spark: SparkSession, weather_docs: DataFrame | None,
                  run_id, stop_on_failure)
 
     create_namespace(spark, namespace, f"{root}/catalog/{namespace}")
-    gw, gm = layer(("gold_weather", None if sw is None else gold_weather(sw, grid)),
+    gw, gm = layer(("gold_weather", None if sw is None or grid is None else gold_weather(sw, grid)),
                    ("gold_mobility", sm))
     for name, kept in (("gold_weather", gw), ("gold_mobility", gm)):
         if kept is not None:
@@ -77,6 +81,21 @@ def refresh_layers(spark: SparkSession, weather_docs: DataFrame | None,
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
+def refresh_from_files(spark: SparkSession, documents: str | None, reports: str | None,
+                       grid: DataFrame | None, root: str, **options) -> DataFrame:
+    """Rebuild all layers from landed files: JSON weather documents and CSV mobility reports.
+
+    Both folders are read with fixed schemas. A document that doesn't parse is a
+    bronze row of nulls, which the bronze rules report; a folder that is None
+    skips its branch.
+    """
+    docs = None
+    if documents:
+        docs = read_json_documents(spark, documents, WEATHER_DOCUMENT, recursiveFileLookup="true")
+    rows = landed_reports(spark, reports) if reports else None
+    return refresh_layers(spark, docs, rows, grid, root, **options)
+
+
 def layer_refresh_run(spark: SparkSession, tables: str, stop_on_failure: bool = False) -> DataFrame:
     """Rebuild every layer from the input folder and report each table's rows."""
     def load(name: str) -> DataFrame | None:

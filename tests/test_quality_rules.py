@@ -12,6 +12,7 @@ from aeolus.plans.quality import (
     checkpoint,
     contract_suite,
     read_history,
+    store_results,
 )
 
 
@@ -133,3 +134,16 @@ def test_gate_and_summary(spark):
     assert summary[("all", "all")] == (1, 2, 50.0, False)
     empty = Q.gate(res.limit(0)).first()
     assert (empty.passed, empty.failed_rules, empty.halted) == (True, 0, False)
+
+
+def test_in_set_skips_nulls_and_counts_other_values(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("x",), (None,)], "kind string")
+    suite = Q.Suite("kinds", (Q.in_set("kind", ["a", "b"]), Q.in_set("kind", ["a", "b", "x"]), Q.in_set("none", ["a"])))
+    got = [(r.success, r.unexpected_count) for r in Q.run_suite(df, suite).collect()]
+    assert got == [(False, 1), (True, 0), (False, None)]
+
+
+def test_history_keeps_run_ids_as_text(spark, tmp_path):
+    results = Q.run_suite(spark.range(1), Q.Suite("one", (Q.min_row_count(),)))
+    store_results(results, str(tmp_path / "history"), "007")
+    assert [r.run_id for r in read_history(spark, str(tmp_path / "history")).collect()] == ["007"]

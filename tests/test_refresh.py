@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeolus.plans.quality import QualityGateFailed
-from aeolus.plans.refresh import refresh_layers
+from aeolus.plans.refresh import refresh_from_files, refresh_layers
+from aeolus.schemas import MOBILITY_REPORT
+from aeolus.sources.files import write_named_csv
 from aeolus.sources.layers import read_layer
 from tests.conftest import tables
 
@@ -48,3 +50,18 @@ def test_halt_on_failed_bronze_rules_writes_no_silver(spark, inputs, tmp_path):
         refresh_layers(spark, docs, reports, grid, root, stop_on_failure=True)
     assert read_layer(spark, f"{root}/layers/bronze_mobility") is not None
     assert read_layer(spark, f"{root}/layers/silver_weather") is None
+
+
+def test_refresh_reads_landed_files_and_needs_no_grid(spark, tmp_path):
+    # landed files made up for the test: a document, a cut-short one and a report
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json" / "a.json").write_text(
+        '{"latitude": 1.5, "longitude": 2.5,\n "daily": {"time": ["2020-01-01"], "temperature_2m_max": [1.0],'
+        ' "temperature_2m_min": [0.0], "precipitation_sum": [0.0], "snowfall_sum": [0.0], "wind_speed_10m_max": [1.0]}}')
+    (tmp_path / "json" / "b.json").write_text('{"latitude": 1.5, "dai')
+    report = spark.createDataFrame([("r.csv", *["x"] * len(MOBILITY_REPORT))], ["report_file", *MOBILITY_REPORT.names])
+    report = report.select("report_file", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in MOBILITY_REPORT])
+    write_named_csv(report, str(tmp_path / "csv"), "report_file")
+    got = refresh_from_files(spark, str(tmp_path / "json"), str(tmp_path / "csv"), None, str(tmp_path / "r"))
+    assert {r.table_name: r.row_count for r in got.collect()} == {
+        "bronze_weather": 2, "bronze_mobility": 1, "silver_weather": 1, "silver_mobility": 1, "gold_mobility": 1}
