@@ -61,9 +61,9 @@ def table(digests: Column) -> Column:
     return F.array(*[cell(row, place) for row in range(ROWS) for place in range(SLOTS)])
 
 
-def fingerprint(digests: Column) -> Column:
-    """The table as text: each cell's number of digests and their XOR in hexadecimal."""
-    return F.array_join(F.transform(table(digests), lambda c: F.concat(
+def fingerprint(cells: Column) -> Column:
+    """A table as text: each cell's number of digests and their XOR in hexadecimal."""
+    return F.array_join(F.transform(cells, lambda c: F.concat(
         F.hex(c["n"]), F.lit(":"), F.hex(c["xor"]))), " ")
 
 
@@ -73,17 +73,18 @@ def peel(left: Column, right: Column) -> Column:
         (a["n"] - b["n"]).alias("n"), a["xor"].bitwiseXOR(b["xor"]).alias("xor")))
     start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
 
-    def in_cell(digest: Column, place: Column) -> Column:
-        row = F.floor(place / SLOTS).cast("int")
-        return (F.when(row == 0, slot(digest, 0)).when(row == 1, slot(digest, 1))
-                .otherwise(slot(digest, 2)) == place % SLOTS)
+    def placed(cell: Column) -> Column:
+        """The digest of a cell with the numbers of its three cells."""
+        return F.struct(cell["n"].alias("n"), cell["xor"].alias("xor"), *[
+            (slot(cell["xor"], row) + row * SLOTS).alias(f"cell{row}") for row in range(ROWS)])
 
     def round_(state: Column, _: Column) -> Column:
         single = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (
             check_bits(c["xor"].bitwiseAND(F.lit(-65536))) == c["xor"].bitwiseAND(F.lit(65535)))))
-        return let(single, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
+        return let(F.transform(single, placed), lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
             F.transform(state["cells"], lambda c, i: F.aggregate(
-                found, c, lambda s, d: F.when(in_cell(d["xor"], i), F.struct(
+                found, c, lambda s, d: F.when(
+                    (d["cell0"] == i) | (d["cell1"] == i) | (d["cell2"] == i), F.struct(
                     (s["n"] - d["n"]).alias("n"), s["xor"].bitwiseXOR(d["xor"]).alias("xor")))
                 .otherwise(s))).alias("cells"),
             (state["found"] + F.size(found)).alias("found"))))
@@ -92,23 +93,23 @@ def peel(left: Column, right: Column) -> Column:
         ~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["xor"] != 0)), s["found"]))
 
 
-def differing(left: Column, right: Column) -> Column:
+def differing(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
     """Number of digests that only one of two sets has.
 
-    First one table for each set, the fingerprint. If that can't be peeled, as
+    First one table for each set, as in the fingerprint. If that can't be peeled, as
     many tables as the sets' sizes call for, each for the digests with certain
     bits; and a table that still can't be peeled gives way to its own digests.
     """
     bits = F.ceil(F.log2((F.size(left) + F.size(right)) / LOAD + 1)).cast("int")
 
-    def share(digests: Column, shift: int, part: Column, parts: Column) -> Column:
-        return F.filter(digests, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND(parts - 1) == part)
+    def share(digests: Column, shift: int, part: Column, last: Column) -> Column:
+        return F.filter(digests, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND(last) == part)
 
-    def over_parts(l: Column, r: Column, shift: int, parts: Column, count) -> Column:
+    def over_parts(l: Column, r: Column, shift: int, last: Column, count) -> Column:
         return F.aggregate(
-            F.sequence(F.lit(0).cast("long"), parts - 1), F.lit(0),
-            lambda total, part: total + let(F.struct(share(l, shift, part, parts).alias("l"),
-                                                     share(r, shift, part, parts).alias("r")), count))
+            F.sequence(F.lit(0).cast("long"), last), F.lit(0),
+            lambda total, part: total + let(F.struct(share(l, shift, part, last).alias("l"),
+                                                     share(r, shift, part, last).alias("r")), count))
 
     def one_table(s: Column) -> Column:
         return F.coalesce(peel(table(s["l"]), table(s["r"])),
@@ -116,17 +117,22 @@ def differing(left: Column, right: Column) -> Column:
 
     # split in two steps, so that long texts aren't searched once for each table
     half = F.floor(bits / 2)
-    outer, inner = (F.pow(F.lit(2), n).cast("long") for n in (half, bits - half))
-    larger = over_parts(left, right, 48, outer,
-                        lambda s: over_parts(s["l"], s["r"], 32, inner, one_table))
-    return F.coalesce(peel(table(left), table(right)), larger)
+    last = F.struct(*[(F.pow(F.lit(2), n).cast("long") - 1).alias(name)
+                      for name, n in (("outer", half), ("inner", bits - half))])
+    larger = let(last, lambda n: over_parts(
+        left, right, 48, n["outer"], lambda s: over_parts(s["l"], s["r"], 32, n["inner"], one_table)))
+    return F.coalesce(peel(left_table, right_table), larger)
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """Shared passages as a part of all passages of two texts; 1 if neither has any."""
+def likeness(one: str, other: str) -> Column:
+    """Shared passages as a part of all passages of two texts; 1 if neither has any.
+
+    Takes the names of the columns with the texts' digests; beside each is its table.
+    """
+    left, right = F.col(one), F.col(other)
     both = F.size(left) + F.size(right)
     return F.when(both == 0, F.lit(1.0)).otherwise(
-        let(differing(left, right), lambda d: (both - d) / (both + d)))
+        let(differing(left, right, F.col(f"{one}_table"), F.col(f"{other}_table")), lambda d: (both - d) / (both + d)))
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
@@ -139,8 +145,9 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     digests = versions.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
                               F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
                               *[passage_digests(F.col(c)).alias(c) for c in ("text", "edited", "following")])
-    return digests.select("doc_id", "n_chars", "edited_sha256",
-                          fingerprint(F.col("text")).alias("fingerprint"),
-                          fingerprint(F.col("edited")).alias("edited_fingerprint"),
-                          likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-                          likeness(F.col("text"), F.col("following")).alias("near_next"))
+    tables = digests.select("*", *[table(F.col(c)).alias(f"{c}_table") for c in ("text", "edited", "following")])
+    return tables.select("doc_id", "n_chars", "edited_sha256",
+                         fingerprint(F.col("text_table")).alias("fingerprint"),
+                         fingerprint(F.col("edited_table")).alias("edited_fingerprint"),
+                         likeness("text", "edited").alias("near_edited"),
+                         likeness("text", "following").alias("near_next"))
