@@ -71,7 +71,7 @@ def peel(left: Column, right: Column) -> Column:
     """How many digests two tables don't share, or null if peeling gets stuck."""
     cells = F.zip_with(left, right, lambda a, b: F.struct(
         (a["n"] - b["n"]).alias("n"), a["xor"].bitwiseXOR(b["xor"]).alias("xor")))
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("going"))
 
     def placed(cell: Column) -> Column:
         """The digest of a cell with the numbers of its three cells."""
@@ -81,13 +81,15 @@ def peel(left: Column, right: Column) -> Column:
     def round_(state: Column, _: Column) -> Column:
         single = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (
             check_bits(c["xor"].bitwiseAND(F.lit(-65536))) == c["xor"].bitwiseAND(F.lit(65535)))))
-        return let(F.transform(single, placed), lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
+        peeled = let(F.transform(single, placed), lambda found: F.when(F.size(found) == 0, F.struct(
+            state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("going"))).otherwise(F.struct(
             F.transform(state["cells"], lambda c, i: F.aggregate(
                 found, c, lambda s, d: F.when(
                     (d["cell0"] == i) | (d["cell1"] == i) | (d["cell2"] == i), F.struct(
                     (s["n"] - d["n"]).alias("n"), s["xor"].bitwiseXOR(d["xor"]).alias("xor")))
                 .otherwise(s))).alias("cells"),
-            (state["found"] + F.size(found)).alias("found"))))
+            (state["found"] + F.size(found)).alias("found"), F.lit(True).alias("going"))))
+        return F.when(state["going"], peeled).otherwise(state)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, round_, lambda s: F.when(
         ~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["xor"] != 0)), s["found"]))
