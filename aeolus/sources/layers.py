@@ -105,11 +105,6 @@ def publish_table(df: DataFrame, table: str, path: str | None = None,
     return df.sparkSession.table(table)
 
 
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """A full scan of a catalog table."""
-    return spark.table(table)
-
-
 def add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> DataFrame:
     """Add nullable columns to a stored table's schema without rewriting data.
 
