@@ -103,7 +103,7 @@ def digest_sets(docs: DataFrame) -> DataFrame:
 
 
 def frequency_levels(digests: DataFrame) -> np.ndarray:
-    """Level of each sketch counter: 0 for usual counts, one more for each doubling."""
+    """Rank of each sketch counter from rare to frequent, 0 to 63."""
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(SKETCH // SKETCH_PIECES, np.int64)
         for part in table["counts"]:
@@ -115,7 +115,19 @@ def frequency_levels(digests: DataFrame) -> np.ndarray:
              .applyInArrow(add, "piece int, counts binary").orderBy("piece").collect())
     counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in parts]
                             or [np.zeros(SKETCH, np.uint32)])
-    return np.log2(np.maximum(counts / (2 * counts.mean() + 8), 0.5) * 2).astype(np.uint8)
+    return ranks(counts)
+
+
+def ranks(counts: np.ndarray) -> np.ndarray:
+    """Up to the mean count in equal steps (0 to 15), then by the excess over its deviation.
+
+    Most shingles are in one text only, so a counter's usual count comes from
+    chance; even a few texts that share a shingle then lift it over its like.
+    """
+    mean = max(counts.mean(), 1)
+    excess = np.maximum(counts - mean, 0) / np.sqrt(mean)
+    return np.where(counts < mean, 16 * counts / mean,
+                    np.minimum(16 + 4 * np.log2(1 + excess), 63)).astype(np.uint8)
 
 
 def meeting_places(docs: DataFrame, levels: np.ndarray, buckets: int) -> DataFrame:
