@@ -45,3 +45,20 @@ def hourly_daily_rollup(spark: SparkSession, tables: str) -> DataFrame:
                  F.sum("precipitation").alias("precipitation_sum"),
                  F.max("wind_speed_10m").alias("wind_speed_max"),
                  F.count(F.lit(1)).alias("hours")))
+
+
+def hourly_values(docs: DataFrame) -> DataFrame:
+    """One row per document, hour and variable, whatever variables a document has.
+
+    ``docs`` has a ``doc_id`` and the JSON text ``document``, whose object
+    ``hourly`` holds the array ``time`` and one array per variable. Values past
+    the end of ``time`` are dropped.
+    """
+    hourly = F.from_json("document", "hourly map<string, array<string>>")["hourly"]
+    series = (docs.select("doc_id", hourly.alias("hourly"))
+              .select("doc_id", F.col("hourly")["time"].alias("times"), F.explode("hourly").alias("variable", "texts"))
+              .filter("variable != 'time'"))
+    return (series.select("doc_id", "times", "variable",
+                          F.posexplode(F.slice("texts", F.lit(1), F.array_size("times"))).alias("pos", "text"))
+            .select("doc_id", "pos", F.get("times", F.col("pos")).alias("time"), "variable",
+                    F.col("text").cast("double").alias("value")))

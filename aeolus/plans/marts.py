@@ -41,7 +41,11 @@ def weather_mobility_combined(spark: SparkSession, tables: str) -> DataFrame:
 
 def regional_weather_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per region: days, date span, mean and extreme temperatures, totals, peak wind."""
-    daily = Workload(spark, tables).weather_daily
+    return summarize_regions(Workload(spark, tables).weather_daily)
+
+
+def summarize_regions(daily: DataFrame) -> DataFrame:
+    """One row per region over its daily weather."""
     return daily.groupBy("region").agg(
         F.count(F.lit(1)).alias("days"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
@@ -382,3 +386,29 @@ def region_month_weather_mobility(spark: SparkSession, tables: str) -> DataFrame
             .agg(*[F.avg(m).alias(m) for m in SILVER_MEASURES],
                  *[F.avg(c).alias(c) for c in MOBILITY_PCT],
                  F.count(F.lit(1)).alias("days")))
+
+
+def workplace_mobility_forecast(spark: SparkSession, tables: str, horizon: int = 28) -> DataFrame:
+    """Each area's daily workplace mobility over the last ``horizon`` days, forecast from before."""
+    return forecast_workplaces(Workload(spark, tables).mobility_daily, horizon)
+
+
+def forecast_workplaces(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
+    """Forecast the days after a cutoff that lies ``horizon`` days before the latest one.
+
+    A day is forecast as the mean of the same weekday over the area's last ``weeks``
+    weeks before the cutoff, which smooths single odd days; without such days, as the
+    area's mean over all its history. ``baseline`` is its last value on that weekday.
+    """
+    daily = daily.filter(is_number(WORKPLACES)).select(
+        "sub_region_1", "date", F.col(WORKPLACES).alias("value"), F.dayofweek("date").alias("weekday"))
+    cutoff = F.lit(daily.agg(F.date_sub(F.max("date"), horizon)).first()[0]).cast("date")
+    past = daily.filter(F.col("date") <= cutoff)
+    recent = F.col("date") > F.date_sub(cutoff, 7 * weeks)
+    by_weekday = past.groupBy("sub_region_1", "weekday").agg(
+        F.max_by("value", "date").alias("baseline"), F.avg(F.when(recent, F.col("value"))).alias("usual"))
+    overall = past.groupBy("sub_region_1").agg(F.avg("value").alias("overall"))
+    return (daily.filter(F.col("date") > cutoff).join(overall, "sub_region_1")
+            .join(by_weekday, ["sub_region_1", "weekday"], "left")
+            .select("sub_region_1", "date", F.col("value").alias("actual"), "baseline",
+                    F.coalesce("usual", "overall").alias("predicted")))

@@ -202,3 +202,31 @@ def mobility_gold_daily_latest(spark: SparkSession, tables: str) -> DataFrame:
     return (drop_missing_text(latest, ["sub_region_1"]).groupBy("sub_region_1", "date")
             .agg(*[F.avg(c).alias(c) for c in MOBILITY_PCT],
                  F.count(F.lit(1)).alias("row_count")))
+
+
+def mobility_revision_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """How final the first publication of each area and day was."""
+    return revision_changes(Workload(spark, tables).mobility_reports)
+
+
+def revision_changes(reports: DataFrame) -> DataFrame:
+    """Per area and day: how far re-published revisions moved each change from its first value.
+
+    One aggregation per place and day finds its first and its latest revision. The
+    area is the latest revision's; places published once count in ``places`` only.
+    """
+    latest = F.struct(*REVISION_ORDER)
+    first = F.struct((-F.unix_micros("landed_at")).alias("earliest"), *REVISION_ORDER[1:])
+    place_days = reports.groupBy("place_id", "date").agg(
+        F.max_by(F.struct("sub_region_1", *MOBILITY_PCT), latest).alias("latest"),
+        F.max_by(F.struct(*MOBILITY_PCT), first).alias("first"),
+        F.coalesce(F.min("landed_at") != F.max("landed_at"), F.lit(False)).alias("republished"))
+
+    def moved(column: str):
+        return F.avg(F.when(F.col("republished"), F.abs(F.col("latest")[column] - F.col("first")[column])))
+
+    named = place_days.withColumn("sub_region_1", F.col("latest.sub_region_1"))
+    return (named.filter("sub_region_1 != ''").groupBy("sub_region_1", "date")
+            .agg(F.count(F.lit(1)).alias("places"), F.count_if("republished").alias("republished_places"),
+                 *[moved(c).alias(c.replace("_percent_change_from_baseline", "_revision"))
+                   for c in MOBILITY_PCT]))
