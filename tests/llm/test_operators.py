@@ -184,3 +184,13 @@ def test_scores_count_every_word(docs, no_docs):
         assert rows[i].n_tokens == len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) + 1
         assert rows[i].base_score < 0 and rows[i].score < 0
     assert class_ngrams.score_texts(no_docs).count() == 0
+
+
+def test_rare_words_have_the_class_of_their_context(spark):
+    # more words than the exchange clustering places, each in one kind of context
+    rows = [(i, f"the n{i % 1500} will v{i * 7 % 1500} " * 2) for i in range(4500)]
+    rows += [(5000 + i, f"the n{i} will v{i}") for i in range(40)]
+    rows += [(6000 + i, f"the v{i} will n{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row.score for row in class_ngrams.score_texts(docs).collect()}
+    assert all(found[5000 + i] > found[6000 + i] + 1 for i in range(40))
