@@ -196,8 +196,13 @@ def shared_by_samples(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-np.maximum(a, b) // 4)
 
 
-def linked_rows(sets: list[np.ndarray], least: Callable) -> np.ndarray:
-    """For each set the first one that it is linked with, directly or by others.
+def any_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Overlap of sets of these sizes that have anything in common."""
+    return np.ones(np.broadcast(a, b).shape, np.int64)
+
+
+def links_between(sets: list[np.ndarray], least: Callable) -> np.ndarray:
+    """Whether each two sets are linked, as a matrix; every set is linked with itself.
 
     Two sets are linked if they share at least ``least(size, size)`` members.
     """
@@ -226,16 +231,21 @@ def linked_rows(sets: list[np.ndarray], least: Callable) -> np.ndarray:
         alive &= reach.any(1)
     links = overlap >= need
     np.fill_diagonal(links, True)
-    first = np.arange(len(sets))
+    return links
+
+
+def first_linked(links: np.ndarray) -> np.ndarray:
+    """For each row the first one that it is linked with, directly or by others."""
+    first = np.arange(len(links))
     while True:
-        reached = np.where(links, first, len(sets)).min(1)
+        reached = np.where(links, first, len(links)).min(1)
         if (reached == first).all():
             return first
         first = reached
 
 
 def needed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingles of the documents in ``wanted`` (doc_id, set_id), without shuffling texts."""
+    """``wanted`` (with doc_id) and its documents' shingles, without shuffling texts."""
     word = F.floor(F.pmod("doc_id", F.lit(BITMAP)) / 63)
     bits = np.zeros(BITMAP // 63 + 1, np.int64)
     for row in wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr(
@@ -259,13 +269,14 @@ def needed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def in_tiles(members: DataFrame) -> DataFrame:
     """``members`` (hub, set_id) dealt to pairs of tiles (hub, i, j) of bounded size.
 
-    Every two members of a hub meet in some pair of tiles.
+    Every two members of a hub meet in the pair of their own tiles (``tile``);
+    two of the same tile also meet in others.
     """
     tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     return (members.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
             .select("hub", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"),
-                    "set_id"))
+                    "tile", "set_id"))
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -276,12 +287,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Each document's doc_id, n_shingles and component_id.
+    """Each document's doc_id, n_shingles, component_id and n_links.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are not used. Words
     are split at ASCII white space, with A to Z in lower case. Documents link
     when they share at least 75 % of their shingles; ``component_id`` is the
-    smallest id reachable by links. Null texts and texts without words link
+    smallest id reachable by links, ``n_links`` the number of other documents
+    that a document itself links with. Null texts and texts without words link
     with nothing and are their own component.
     """
     ship_package(docs.sparkSession)
@@ -290,35 +302,51 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     of_docs = digests.where("piece is null")
     entries = (of_docs.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - PERCENT) // 100
     owners = (of_docs.where("n_shingles > 0").groupBy("set_id")
-              .agg(F.min("doc_id").alias("owner"), F.any_value("sample").alias("sample")))
+              .agg(F.min("doc_id").alias("owner"), F.any_value("sample").alias("sample"),
+                   F.count("*").alias("copies")))
     members = stored(meeting_places(docs, levels, entries // BUCKET_ENTRIES + 1), "shingle-hubs")
 
     def screen(table: pa.Table) -> pa.Table:
         sets = table["set_id"].to_numpy()
         order = np.argsort(sets)  # so that a group is named alike wherever it is found
         samples = table["sample"].to_pylist()
-        first = linked_rows([np.frombuffer(samples[i], np.uint32) for i in order], shared_by_samples)
+        first = first_linked(links_between([np.frombuffer(samples[i], np.uint32) for i in order],
+                                           shared_by_samples))
         group = np.bincount(first, minlength=len(first))[first] > 1
         return pa.table({"hub": sets[order][first[group]], "set_id": sets[order][group]})
 
     def multiply(table: pa.Table) -> pa.Table:
-        owner = table["doc_id"].to_numpy()
-        first = linked_rows([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()],
-                            shared_by_linked)
-        tied = first != np.arange(len(first))
-        return pa.table({"a": owner[tied], "b": owner[first[tied]]})
+        owner, tile = table["doc_id"].to_numpy(), table["tile"].to_numpy()
+        links = links_between([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()],
+                              shared_by_linked)
+        first = first_linked(links)
+        # a pair counts where its own tiles meet, in the first hub that both sets have
+        i, j, hub = (table[name][0].as_py() for name in ("i", "j", "hub"))
+        links &= (np.minimum(tile[:, None], tile) == i) & (np.maximum(tile[:, None], tile) == j)
+        np.fill_diagonal(links, False)
+        if links.any():
+            earlier = [np.array(hubs, np.int64) for hubs in table["hubs"].to_pylist()]
+            links &= ~links_between([hubs[hubs < hub] for hubs in earlier], any_shared)
+        partners = links @ table["copies"].to_numpy()
+        used = (first != np.arange(len(first))) | (partners > 0)
+        return pa.table({"a": owner[used], "b": owner[first[used]], "partners": partners[used]})
 
     samples = owners.select("set_id", "sample")
     members = stored(in_tiles(members).join(samples, "set_id").groupBy("hub", "i", "j")
                      .applyInArrow(screen, "hub long, set_id long").distinct(), "shingle-groups")
-    wanted = members.select("set_id").distinct().join(owners, "set_id").select(
-        F.col("owner").alias("doc_id"), "set_id")
-    links = (in_tiles(members).join(needed_sets(docs, wanted), "set_id").groupBy("hub", "i", "j")
-             .applyInArrow(multiply, "a long, b long"))
+    wanted = (members.groupBy("set_id").agg(F.collect_list("hub").alias("hubs")).join(owners, "set_id")
+              .select(F.col("owner").alias("doc_id"), "set_id", "hubs", "copies"))
+    links = stored(in_tiles(members).join(needed_sets(docs, wanted), "set_id").groupBy("hub", "i", "j")
+                   .applyInArrow(multiply, "a long, b long, partners long"), "shingle-links")
     roots = connected_components(links)
-    return (of_docs.join(owners.select("set_id", "owner"), "set_id", "left").join(roots, F.col("owner") == F.col("id"), "left")
+    partners = links.groupBy(F.col("a").alias("owner")).agg(F.sum("partners").alias("partners"))
+    of_sets = (owners.select("set_id", "owner", "copies").join(partners, "owner", "left")
+               .join(roots, F.col("owner") == F.col("id"), "left"))
+    return (of_docs.join(of_sets, "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                    .otherwise(F.coalesce("root", "owner")).alias("component_id")))
+                    .otherwise(F.coalesce("root", "owner")).alias("component_id"),
+                    F.when(F.col("n_shingles") == 0, F.lit(0).cast("long"))
+                    .otherwise(F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -87,18 +87,36 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
 
 
-def test_shingle_join_finds_every_link(docs, no_docs):
-    sets, root = [shingles(t) for t in ODD_TEXTS], list(range(len(ODD_TEXTS)))
+def linked_texts(texts: list[str | None]) -> list[tuple[int, int, int, int]]:
+    """Each text's number, shingles, component and links, by comparing all pairs."""
+    sets, root, links = [shingles(t) for t in texts], list(range(len(texts))), [0] * len(texts)
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+            if i != j and a and b and 100 * len(a & b) >= 75 * len(a | b)]
+    for i, _ in near:
+        links[i] += 1
     for _ in root:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in near:
+            root[i] = root[j] = min(root[i], root[j])
+    return [(i, len(s), root[i], links[i]) for i, s in enumerate(sets)]
+
+
+def test_shingle_join_finds_every_link(docs, no_docs):
     rows = shingle_join.near_duplicate_groups(docs).collect()
-    assert sorted(map(tuple, rows)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
+    assert sorted(map(tuple, rows)) == linked_texts(ODD_TEXTS)
     assert shingle_join.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_shingle_join_counts_each_link_once(spark, monkeypatch):
+    # windows that slide over one text: neighbours link, the ends of the chain don't
+    monkeypatch.setattr(shingle_join, "TILE", 4)
+    words = made_text(5, 260).split()
+    texts = [" ".join(words[i:i + 100]) for i in range(0, 160, 4)] + [" ".join(words[:100])] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = linked_texts(texts)
+    assert len({links for *_, links in expected}) > 3
+    assert sorted(map(tuple, shingle_join.near_duplicate_groups(docs).collect())) == expected
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     letters = {"aa": "aeioulmn", "bb": "krstzchv"}
     rows = [(i, "".join(random.Random(i).choices(letters[lang] + " ", k=200)), lang)
