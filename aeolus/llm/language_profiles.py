@@ -20,6 +20,10 @@ from aeolus.session import ship_package
 
 DIMENSIONS = 512
 UNDETERMINED = "und"
+#: Three standard deviations of the cosine of two random vectors.
+NOISE = 3 / DIMENSIONS ** 0.5
+#: Texts of at least 2 to this power letters are judged alike.
+LONG = 12
 
 
 @cache
@@ -129,14 +133,38 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             .select("doc_id", "held_out", "p.lang_pred", "p.score"))
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.05) -> DataFrame:
+def length_class(text: str = "text") -> Column:
+    """Length of a text as a power of two, at most LONG."""
+    return F.least(F.floor(F.log2(F.length(text))).cast("int"), F.lit(LONG))
+
+
+def least_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[tuple[str, int], float]:
+    """The score from which a text counts as written in a language, by language and length class.
+
+    It lies between the noise and the lowest hundredth of the scores that
+    labelled texts of the same length have, a quarter of the way up. Where short
+    texts score no better than noise, that lowest hundredth itself is the bound.
+    """
+    found = labelled.select("lang", length_class().alias("size"), predict_language(profiles).alias("p"))
+    tails = (found.where("lang = p.lang_pred").groupBy("lang", "size")
+             .agg(F.percentile_approx("p.score", 0.01, 10_000).alias("tail")).collect())
+    return {(row["lang"], row["size"]): min(row["tail"], NOISE + (row["tail"] - NOISE) / 4) for row in tails}
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents in a language that the corpus labels teach, columns unchanged.
 
-    Rejects texts without letters and texts whose trigrams resemble no learned
-    language. Without any labelled text nothing can be judged and all stay.
+    Rejects texts without letters and texts that resemble the best learned
+    language less than its own texts of that length do. Lengths without a
+    labelled text need a score above noise. Without any labelled text nothing
+    can be judged and all stay.
     """
     profiles = fit_profiles(docs)
     if not profiles:
         return docs
-    found = predict_language(profiles)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    found, least = predict_language(profiles), F.lit(NOISE)
+    if scores := least_scores(docs, profiles):
+        known = F.create_map(*[F.lit(x) for (language, size), score in scores.items()
+                               for x in (f"{size} {language}", score)])
+        least = F.coalesce(known[F.concat_ws(" ", length_class().cast("string"), found["lang_pred"])], least)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least))

@@ -128,6 +128,18 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert language_profiles.identify_languages(no_docs).count() == 0
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    # made up for the test: two languages with labels, and a third one that shares a few letters
+    letters = {"aa": "aeioulmn ", "bb": "krstzchv ", None: "dfgjpwxyaekr "}
+    rows = [(i, "".join(random.Random(i).choices(letters[lang], k=(12, 200, 900)[i // 3 % 3])), lang)
+            for i in range(180) for lang in [("aa", "bb", None)[i % 3]]]
+    rows += [(200, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in language_profiles.keep_identified(docs).collect()}
+    assert kept >= {i for i, _, lang in rows if lang}
+    assert not kept & {i for i, text, lang in rows if not lang and len(text) > 12}
+
+
 def test_grades_tell_bad_texts_apart(spark):
     # made up for the test: "vile" marks harmful texts, "###" poor ones
     marks = {0: " vile", 1: " ### ###", 2: ""}
