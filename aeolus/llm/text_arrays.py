@@ -114,22 +114,26 @@ class PieceCodes:
 
     ``encode`` maps a list of distinct strings to a list of byte strings; it is
     called with few strings at a time, as tokenizers need much memory for each.
-    When ``limit`` answers are kept, those not used since the last time that
-    this happened are forgotten, to be worked out anew when needed.
+    When the answers kept take about ``limit`` bytes, those not used since the last
+    time that this happened are forgotten, to be worked out anew when needed.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000):
-        self.encode, self.limit = encode, limit
+    #: What Python adds to each piece and its code.
+    ENTRY_BYTES = 200
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 16 << 20):
+        self.encode, self.limit, self.used = encode, limit, 0
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
-        if len(self.recent) > self.limit:
-            self.recent, self.older = {}, self.recent
+        if self.used > self.limit:
+            self.recent, self.older, self.used = {}, self.recent, 0
         recent, older = self.recent, self.older
         missing = []
         for piece in pieces:
             if piece not in recent:
+                self.used += self.ENTRY_BYTES + 2 * len(piece)
                 if piece in older:
                     recent[piece] = older[piece]
                 else:
