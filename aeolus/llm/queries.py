@@ -1,9 +1,9 @@
 """The package's operators applied to the tables of one folder.
 
 Every function takes the session and the folder that holds the tables
-``documents``, ``labels``, ``conversations`` and ``embeddings``, and uses its
-table whole. Vocabulary files are looked up in ``tokenizer_dir``, by default
-the folder that the environment variable TOKENIZER_DIR names.
+``documents``, ``labels``, ``embeddings`` and ``pages``, and uses its table
+whole. Vocabulary files are looked up in ``tokenizer_dir``, by default the folder
+that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -21,10 +21,20 @@ from aeolus.llm import (
     length_buckets,
     quality_grades,
     shingle_join,
+    url_models,
     vector_search,
 )
 from aeolus.sources.tables import read_table
 
+#: Which sites, and parts of sites, the crawl takes and leaves.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -74,3 +84,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under word frequencies and the class model."""
     return class_ngrams.score_texts(read_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the site rules or by its likeness to URLs with a rule."""
+    return url_models.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
