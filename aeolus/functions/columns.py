@@ -74,3 +74,15 @@ def pearson(y: str | Column, x: str | Column) -> Column:
 def pair_count(y: str | Column, x: str | Column) -> Column:
     """Number of rows where both sides are non-null."""
     return F.regr_count(col(y), col(x))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the whole text is one JSON object, with nothing but blanks around it.
+
+    Spark's JSON functions read one value and ignore what follows it. So the text is also
+    tried inside an array and inside an object: no rest fits both. Null gives false.
+    """
+    text = col(text)
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"text":'), text, F.lit("}")))) == 1))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull() & alone, F.lit(False))

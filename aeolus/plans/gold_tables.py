@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.operators.lookup import UNKNOWN_REGION
@@ -12,7 +12,7 @@ from aeolus.plans.marts import summarize_regions
 from aeolus.plans.weather import GOLD_NAMESPACE
 from aeolus.plans.workload import Workload, weather_mobility_combined
 from aeolus.session import table_root
-from aeolus.sources.layers import WriteVerificationError, create_namespace, publish_table
+from aeolus.sources.versions import VersionedTable
 
 #: Key columns of each gold table.
 GOLD_KEYS = {
@@ -37,16 +37,9 @@ def store_gold_tables(w: Workload, namespace: str = GOLD_NAMESPACE) -> dict[str,
     The joined and summarised tables are built from the stored daily tables, so
     the raw inputs are aggregated once.
     """
-    root = f"{table_root(w.spark, w.folder)}/gold"
-    create_namespace(w.spark, namespace, f"{root}/catalog")
-
     def store(name: str, df: DataFrame) -> DataFrame:
-        rows = F.count(F.lit(1)).alias("rows")
-        observed = Observation()
-        back = publish_table(df.observe(observed, rows), f"{namespace}.{name}", f"{root}/{name}")
-        if (got := back.count()) != observed.get["rows"]:
-            raise WriteVerificationError(f"{name}: wrote {observed.get['rows']} rows, read back {got}")
-        return back
+        root = f"{table_root(w.spark, w.folder)}/gold/{name}"
+        return VersionedTable(w.spark, root, f"{namespace}.{name}").publish(df)
 
     weather = store("weather_gold_daily", w.weather_daily)
     mobility = store("mobility_gold_daily", w.mobility_daily)

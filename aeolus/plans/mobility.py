@@ -22,10 +22,11 @@ from aeolus.schemas import (
     MOBILITY_REPORT_COLUMNS,
     extended,
 )
-from aeolus.session import scratch_path, ship_package, table_root, work_root
+from aeolus.session import scratch_path, ship_package, table_root
 from aeolus.sources.files import read_csv, write_named_csv
-from aeolus.sources.layers import create_namespace, publish_table, read_layer
+from aeolus.sources.layers import read_layer
 from aeolus.sources.tables import table_path
+from aeolus.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +65,8 @@ def silver_mobility_transform(spark: SparkSession, tables: str) -> DataFrame:
 
 def gold_mobility_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish silver mobility unchanged as ``gold.mobility`` and scan it."""
-    w = Workload(spark, tables)
-    root = work_root(spark)
-    create_namespace(spark, GOLD_NAMESPACE, f"{root}/catalog/{GOLD_NAMESPACE}")
-    return publish_table(w.silver_mobility, f"{GOLD_NAMESPACE}.mobility",
-                         path=f"{root}/catalog/{GOLD_NAMESPACE}/mobility")
+    stored = VersionedTable(spark, f"{table_root(spark, tables)}/gold/mobility", f"{GOLD_NAMESPACE}.mobility")
+    return stored.publish(Workload(spark, tables).silver_mobility)
 
 
 def mobility_null_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -186,8 +184,9 @@ def landed_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all CSV reports in a landing folder, with each one's ``report_file``.
 
     Columns are bound by header name, so a file with a reordered header is rejected.
+    Other files in the folder are left alone.
     """
-    return read_csv(spark, folder, MOBILITY_REPORT, file_column="report_file")
+    return read_csv(spark, folder, MOBILITY_REPORT, file_column="report_file", pathGlobFilter="*.csv")
 
 
 def mobility_gold_daily_latest(spark: SparkSession, tables: str) -> DataFrame:

@@ -111,24 +111,35 @@ def _layer_frames(w: Workload) -> dict[str, DataFrame]:
             "silver_weather": w.silver_weather, "silver_mobility": w.silver_mobility}
 
 
+def check_stored_layer(w: Workload, suite: Q.Suite, build: bool = True) -> DataFrame:
+    """Run a suite on the stored table that it is named after.
+
+    A table that isn't stored yet is built first, or fails all rules if ``build`` is false.
+    """
+    stored = w.store.load(suite.name)
+    if stored is None and build:
+        stored, _ = w.store.replace(suite.name, _layer_frames(w)[suite.name])
+    return Q.run_suite(stored, suite, w.spark)
+
+
 def bronze_weather_suite(spark: SparkSession, tables: str) -> DataFrame:
     """The bronze weather suite on the bronze weather table, one row per rule."""
-    return Q.run_suite(Workload(spark, tables).bronze_weather, BRONZE_WEATHER_SUITE)
+    return check_stored_layer(Workload(spark, tables), BRONZE_WEATHER_SUITE)
 
 
 def bronze_mobility_suite(spark: SparkSession, tables: str) -> DataFrame:
     """The bronze mobility suite on the bronze mobility table, one row per rule."""
-    return Q.run_suite(Workload(spark, tables).bronze_mobility, BRONZE_MOBILITY_SUITE)
+    return check_stored_layer(Workload(spark, tables), BRONZE_MOBILITY_SUITE)
 
 
 def silver_weather_suite(spark: SparkSession, tables: str) -> DataFrame:
     """The silver weather suite on the silver weather table, one row per rule."""
-    return Q.run_suite(Workload(spark, tables).silver_weather, SILVER_WEATHER_SUITE)
+    return check_stored_layer(Workload(spark, tables), SILVER_WEATHER_SUITE)
 
 
 def silver_mobility_suite(spark: SparkSession, tables: str) -> DataFrame:
     """The silver mobility suite on the silver mobility table, one row per rule."""
-    return Q.run_suite(Workload(spark, tables).silver_mobility, SILVER_MOBILITY_SUITE)
+    return check_stored_layer(Workload(spark, tables), SILVER_MOBILITY_SUITE)
 
 
 def store_results(results: DataFrame, history_path: str, run_id: str) -> None:

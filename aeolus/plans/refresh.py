@@ -20,7 +20,7 @@ from aeolus.plans.mobility import landed_reports
 from aeolus.plans.weather import GOLD_NAMESPACE
 from aeolus.plans.workload import bronze_mobility, bronze_weather, gold_weather
 from aeolus.schemas import WEATHER_DOCUMENT
-from aeolus.session import work_root
+from aeolus.session import table_root
 from aeolus.sources.files import read_json_documents
 from aeolus.sources.layers import LayerStore, create_namespace, read_layer
 
@@ -103,4 +103,4 @@ def layer_refresh_run(spark: SparkSession, tables: str, stop_on_failure: bool =
 
     grid = load("region_grid")
     return refresh_layers(spark, load("weather_docs"), load("mobility_reports"), grid,
-                          f"{work_root(spark)}/refresh", stop_on_failure=stop_on_failure)
+                          f"{table_root(spark, tables)}/refresh", stop_on_failure=stop_on_failure)

@@ -23,8 +23,8 @@ from aeolus.operators.reshape import (
 from aeolus.plans.workload import Workload, bronze_weather
 from aeolus.schemas import DAILY_MEASURES, SILVER_MEASURES, SILVER_WEATHER_COLUMNS
 from aeolus.operators.merge import merge_latest
-from aeolus.session import table_root, work_root
-from aeolus.sources.layers import create_namespace, publish_table
+from aeolus.session import table_root
+from aeolus.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -65,13 +65,11 @@ def gold_weather_label(spark: SparkSession, tables: str) -> DataFrame:
     """Label silver rows with region and sub-region; publish ``gold.weather``.
 
     Labels are derived in the same pass as the write (a broadcast lookup),
-    never by updating a stored table.
+    never by updating a stored table. Results published earlier, of this or another
+    input folder, stay readable; the name leads to the latest one.
     """
-    w = Workload(spark, tables)
-    root = work_root(spark)
-    create_namespace(spark, GOLD_NAMESPACE, f"{root}/catalog/{GOLD_NAMESPACE}")
-    return publish_table(w.gold_weather, f"{GOLD_NAMESPACE}.weather",
-                         path=f"{root}/catalog/{GOLD_NAMESPACE}/weather")
+    stored = VersionedTable(spark, f"{table_root(spark, tables)}/gold/weather", f"{GOLD_NAMESPACE}.weather")
+    return stored.publish(Workload(spark, tables).gold_weather)
 
 
 def explode_daily_series_padded(spark: SparkSession, tables: str) -> DataFrame:
