@@ -28,6 +28,15 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
                          *[F.col("_w").getField(c).alias(c) for c in values]).select(*df.columns)
 
 
+def in_partitions(touched: DataFrame) -> Column:
+    """A filter on partition columns that the scan can use to leave other partitions out."""
+    rows, found = touched.collect(), F.lit(True)
+    for name in touched.columns:
+        values = {row[name] for row in rows}
+        found &= F.col(name).isin(sorted(values - {None})) | (F.lit(None in values) & F.col(name).isNull())
+    return found
+
+
 def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
                  order: list[Column | str], fmt: str = "parquet",
                  partition_by: dict[str, Column] | None = None) -> DataFrame:
@@ -36,8 +45,8 @@ def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
     Existing rows and updates compete per key: changed keys are replaced,
     new keys inserted. With ``partition_by`` (partition column -> expression
     of the key columns, so that a key always lands in one partition), only
-    the partitions that the updates touch are merged and replaced; a join
-    finds them, however many there are. The merged rows are checkpointed
+    the partitions that the updates touch are read, merged and replaced. Their
+    names are gathered first, so they should be few, such as months. The merged rows are checkpointed
     before the overwrite, so it never reads the files it is replacing, and a
     restart simply merges again. Empty updates leave the table as it is.
     """
@@ -48,9 +57,7 @@ def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
     merged = updates
     if current is not None:
         if parts:
-            touched = updates.select(*[F.col(c).alias(f"_{c}") for c in parts]).distinct()
-            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts]
-            current = current.join(touched, same, "left_semi")
+            current = current.where(in_partitions(updates.select(*parts).distinct()))
         merged = current.unionByName(updates)
     merged = latest_by_key(merged, keys, order)
     if current is not None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeolus.functions.columns import GRAINS, is_number, monday_of, period_start
+from aeolus.operators.breaks import series_breaks
 from aeolus.operators.lookup import UNKNOWN_REGION
 from aeolus.operators.series import consecutive_runs, period_means, trailing_window
 from aeolus.operators.stats import correlation_by, least_squares_3
@@ -412,3 +413,15 @@ def forecast_workplaces(daily: DataFrame, horizon: int = 28, weeks: int = 8) ->
             .join(by_weekday, ["sub_region_1", "weekday"], "left")
             .select("sub_region_1", "date", F.col("value").alias("actual"), "baseline",
                     F.coalesce("usual", "overall").alias("predicted")))
+
+
+def full_week_means(daily: DataFrame, column: str) -> DataFrame:
+    """Mean of ``column`` for each area and week, from Monday, that has a number on all seven days."""
+    return (daily.where(is_number(column)).groupBy("sub_region_1", monday_of("date").alias("break_week"))
+            .agg(F.avg(column).alias("level"), F.count("*").alias("days")).where("days = 7").drop("days"))
+
+
+def mobility_series_breaks(spark: SparkSession, tables: str, penalty: float = 500.0) -> DataFrame:
+    """The weeks in which an area's workplace mobility moved to a new level."""
+    weekly = full_week_means(Workload(spark, tables).mobility_daily, WORKPLACES)
+    return series_breaks(weekly, "sub_region_1", "break_week", "level", penalty)

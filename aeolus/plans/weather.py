@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.columns import round_half_away
-from aeolus.operators.lookup import assign_region
+from aeolus.operators.lookup import UNKNOWN_REGION, assign_region, nearest_region
 from aeolus.operators.reshape import (
     conform_weather,
     explode_daily,
@@ -100,6 +100,15 @@ def assign_region_pairs(spark: SparkSession, tables: str) -> DataFrame:
         "latitude", "longitude", "region", "sub_region", "doc_count")
 
 
+def nearest_region_label(spark: SparkSession, tables: str, max_km: float = 300.0) -> DataFrame:
+    """The nearest region of each returned coordinate pair that lies in no region's cell."""
+    unknown = assign_region_pairs(spark, tables).where(
+        (F.col("region") == UNKNOWN_REGION) & F.col("latitude").between(-90, 90)
+        & F.col("longitude").between(-180, 180))
+    return nearest_region(unknown.select("latitude", "longitude", "doc_count"), Workload(spark, tables).region_grid,
+                          max_km).select("latitude", "longitude", "region", "sub_region", "distance_km", "doc_count")
+
+
 def region_key_of_path(path: str = "path"):
     """The file name of a landed document without its ``.json`` suffix."""
     name = F.element_at(F.split(F.col(path), "/"), -1)
