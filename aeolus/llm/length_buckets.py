@@ -119,8 +119,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW_TO
                     pa.array(totals[document]),
                     pa.array(places, pa.int64())], ["doc_id", "start", "length", "ids", "doc_tokens", "place"])
                 first += len(totals)
-            # freed buffers are given back, as several workers share an executor's memory
-            pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = docs.select("doc_id", "text").mapInArrow(

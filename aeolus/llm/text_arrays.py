@@ -8,6 +8,7 @@ used whole; a batch is only cut between texts, to bound the working memory.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as all workers of an executor share its memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (bytes, offsets) for consecutive groups of texts (or binary values).
 
@@ -46,6 +55,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.
         last = min(max(last, first + 1), len(column))
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    release_memory()
 
 
 def runs(data: np.ndarray, offsets: np.ndarray,
