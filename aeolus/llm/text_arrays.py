@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once, unless a single text is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 #: Byte classes for ``runs``: 0 separates, any other value is kept together.
 WORD_CLASSES = np.ones(256, np.uint8)
