@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeolus.llm.text_arrays import (
+    SLICE_BYTES,
     PieceCodes,
     after_letters,
     binary_column,
@@ -160,11 +161,12 @@ def encode_column(tokens: list[bytes], pattern: str = SPLIT_PATTERN):
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BytePairEncoder(vocabulary, pattern)
-        codes = PieceCodes(lambda pieces: [array("I", encoder.encode(p)).tobytes() for p in pieces])
+        codes = PieceCodes(lambda pieces: [array("I", encoder.encode(p)).tobytes() for p in pieces],
+                           limit=32 << 20)
         for texts in batches:
             yield binary_column([encode_pieces(data, offsets, [single_spaces(data), after_letters(data)],
                                                codes)
-                                 for data, offsets in text_slices(texts)])
+                                 for data, offsets in text_slices(texts, 16 * SLICE_BYTES)])
 
     return encode
 
