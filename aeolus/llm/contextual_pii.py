@@ -2,10 +2,9 @@
 
 Four kinds are recognised by their form. Those finds are seeds: the words in
 front of them are lexical patterns, and a pattern is trusted as far as what
-follows it is personal data. Trust passes from seeds to patterns and from
-patterns to the identifiers that they introduce, round by round; identifiers
-that trusted patterns introduce are personal data too, though no form gave
-them away. Everything is built from Spark's own functions.
+follows it is personal data. What trusted patterns introduce is personal data
+too, though no form gave it away, and counts as a seed of further patterns,
+until no new one is found. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeolus.llm.arrays import let, running
 from aeolus.session import scratch_path
 
 #: Forms by kind, in the order of the result. ``\G`` lets a find begin where the
@@ -26,28 +26,33 @@ FORMS = {
 }
 #: A character without which a text has no find of the kind.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: A word with a digit or an at sign may be an identifier; this finds it from there on.
-IDENTIFIER = r"[0-9@][^\x20\x09-\x0D]*+"
-#: Two plain words in front of an identifier, and its characters before the first digit.
-CONTEXT = r"([^\s0-9@]{1,30}\s[^\s0-9@]{1,30})\s([^\s0-9@]{0,30})$"
-SPAN = "array<struct<start:int,end:int,value:string>>"
+#: A word with a digit or an at sign may be an identifier; this finds it from there
+#: on, without the punctuation behind it.
+IDENTIFIER = r"""[0-9@](?:[^\x20\x09-\x0D]*[^\x20\x09-\x0D.,;:!?)\]"'])?"""
+#: What stands for an identifier in the context of the next one.
+NUMBER = "0"
+SPAN = "struct<start:int,end:int,value:string>"
+MENTION = ("struct<start:int,end:int,kind:int,value:string,contexts:array<string>,"
+           "seed_end:int,is_seed:boolean>")
+#: Code points in a block of a text that is cut at many places.
+CUT = 1000
+
+
+def gaps_and_hits(text: Column, form: str) -> Column:
+    """Array of (gap, hit): each find and the text before it; the last hit is null."""
+    return F.arrays_zip(F.split(text, form, -1).alias("gap"),
+                        F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("hit"))
 
 
 def finds(text: Column, form: str, needed: str = "") -> Column:
     """Start, end (exclusive) and value of each find, in code points from 0."""
-    gaps, hits = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
-    placed = F.aggregate(
-        F.filter(pairs, lambda p: p["hit"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")),
-        lambda s, p: F.struct(
-            (s["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("at"),
-            F.concat(s["found"], F.array(F.struct(
-                (s["at"] + F.length(p["gap"])).alias("start"),
-                (s["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("end"),
-                p["hit"].alias("value")))).alias("found")),
-        lambda s: s["found"])
-    return F.when(F.contains(text, F.lit(needed)), placed).otherwise(F.array().cast(SPAN))
+    def place(last: Column, pair: Column) -> Column:
+        start = last["end"] + F.length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.length(pair["hit"])).alias("end"), pair["hit"].alias("value"))
+
+    nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"))
+    placed = F.filter(running(gaps_and_hits(text, form), nothing, place, SPAN), lambda f: f["value"].isNotNull())
+    return F.when(F.contains(text, F.lit(needed)), placed).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -75,62 +80,111 @@ def formal_spans(text: Column) -> Column:
     return F.concat(*[of_kind(order, kind) for order, kind in enumerate(FORMS)])
 
 
-def mentions(text: Column) -> Column:
-    """Array of (start, end, value, context): possible identifiers after two words.
+def possible_identifiers(text: Column) -> Column:
+    """Array of (start, end, value, contexts, opening) of words with a digit or an at sign.
 
-    The context is the two words in front, in lower case and without digits;
-    finds without two such words right in front have none and are left out.
+    ``start`` is the place of that character, and ``opening`` the number of the
+    word's characters before it. Contexts are the last word and the last two words
+    in front, in lower case, however many blanks part them. An identifier among
+    them reads as ``0``, and no context reaches beyond it or is a number alone.
     """
-    text = F.coalesce(text, F.lit(""))
-
-    def in_context(find: Column) -> Column:
-        before = F.substring(text, F.greatest(find["start"] - 93, F.lit(1)),
-                             F.least(find["start"], F.lit(94)))
-        opening = F.regexp_extract(before, CONTEXT, 2)
-        return F.struct((find["start"] - F.length(opening)).alias("start"), find["end"].alias("end"),
-                        F.concat(opening, find["value"]).alias("value"),
-                        F.lower(F.regexp_extract(before, CONTEXT, 1)).alias("context"))
-
-    return F.filter(F.transform(finds(text, IDENTIFIER), in_context), lambda m: m["context"] != "")
-
-
-def discover(found: DataFrame, rounds: int = 3, min_trust: float = 0.8,
-             min_seeds: int = 3) -> DataFrame:
+    def with_contexts(pair: Column, index: Column) -> Column:
+        before = F.concat(F.when(index > 0, F.lit(NUMBER)).otherwise(F.lit("")), pair["gap"])
+        return let(F.split(before, r"[\x20\x09-\x0D]+"), lambda words: let(
+            F.filter(F.slice(words, F.greatest(F.size(words) - 2, F.lit(1)),
+                             F.least(F.size(words) - 1, F.lit(2))), lambda w: w != ""),
+            lambda near: F.struct(
+                F.length(pair["gap"]).alias("gap"), pair["hit"].alias("hit"),
+                F.when(index == 0, F.element_at(words, -1)).when(F.size(words) > 1, F.element_at(words, -1))
+                .otherwise(F.lit("")).alias("opening"),
+                F.when((F.size(near) == 0) | F.element_at(near, -1).startswith(NUMBER), F.array().cast("array<string>"))
+                .otherwise(F.array_distinct(F.array(F.lower(F.element_at(near, -1)),
+                                                    F.lower(F.array_join(near, " "))))).alias("contexts"))))
+
+    def place(last: Column, word: Column) -> Column:
+        start = last["end"] + word["gap"]
+        return F.struct(start.alias("start"), (start + F.length(word["hit"])).alias("end"),
+                        F.concat(word["opening"], word["hit"]).alias("value"), word["contexts"].alias("contexts"),
+                        F.length(word["opening"]).alias("opening"))
+
+    kind = "struct<start:int,end:int,value:string,contexts:array<string>,opening:int>"
+    nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"),
+                       F.array().cast("array<string>").alias("contexts"), F.lit(0).alias("opening"))
+    words = F.transform(gaps_and_hits(text, IDENTIFIER), with_contexts)
+    return F.filter(running(words, nothing, place, kind), lambda m: m["value"].isNotNull())
+
+
+def mentions(text: Column, spans: Column) -> Column:
+    """Possible identifiers with a context; those in a find by form have its kind and value.
+
+    Of several words in one find only the first has a context.
+    """
+    no_contexts = F.array().cast("array<string>")
+    seeds = F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(False).alias("is_word"), s["end"].alias("end"), s["kind"].alias("kind"),
+        s["value"].alias("value"), no_contexts.alias("contexts"), F.lit(0).alias("opening")))
+    words = F.transform(possible_identifiers(F.coalesce(text, F.lit(""))), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(True).alias("is_word"), m["end"].alias("end"),
+        F.lit(None).cast("int").alias("kind"), m["value"].alias("value"), m["contexts"].alias("contexts"),
+        m["opening"].alias("opening")))
+
+    def attach(last: Column, item: Column) -> Column:
+        held = item["is_word"] & (last["seed_end"] > item["start"])
+        return F.struct(
+            (item["start"] - item["opening"]).alias("start"), item["end"].alias("end"),
+            F.when(held, last["kind"]).otherwise(item["kind"]).alias("kind"),
+            F.when(held, last["value"]).otherwise(item["value"]).alias("value"),
+            F.when(held & ~last["is_seed"], no_contexts).otherwise(item["contexts"]).alias("contexts"),
+            F.when(item["is_word"], last["seed_end"]).otherwise(item["end"]).alias("seed_end"),
+            (~item["is_word"]).alias("is_seed"))
+
+    nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("int").alias("kind"),
+                       F.lit("").alias("value"), no_contexts.alias("contexts"), F.lit(0).alias("seed_end"),
+                       F.lit(False).alias("is_seed"))
+    placed = running(F.sort_array(F.concat(seeds, words)), nothing, attach, MENTION)
+    return F.transform(F.filter(placed, lambda m: F.size(m["contexts"]) > 0), lambda m: F.struct(*[
+        m[name].alias(name) for name in ("start", "end", "kind", "value", "contexts")]))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to the shared folder and read back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def discover(found: DataFrame, min_trust: float = 0.8, min_seeds: int = 3) -> DataFrame:
     """Identifiers that trusted contexts introduce: key, kind, start, end.
 
-    ``found`` has ``key``, ``spans`` (of ``formal_spans``) and ``mentions``. A
-    pattern's trust in a kind is the mean trust of the distinct values that
-    follow it, counting one unknown value more than there are; a value's trust
-    is that of its best pattern, and 1 for seeds. Patterns need ``min_seeds``
-    distinct seeds. A discovered value must have five digits or an at sign.
+    ``found`` has ``key`` and ``mentions``. A pattern's trust in a kind is the known
+    part of the distinct values that follow it, counting one unknown value more
+    than there are, and needs ``min_seeds`` known values. What trusted patterns
+    introduce is known in the next round, if it has five digits or an at sign.
+    Rounds go on until one discovers nothing.
     """
-    overlapping = F.filter("spans", lambda s: (s["start"] < F.col("m.end"))
-                           & (s["end"] > F.col("m.start")))
-    each = (found.where(F.size("mentions") > 0)
-            .select("key", "spans", F.explode("mentions").alias("m"))
-            .select("key", "m", F.get(overlapping, F.lit(0)).alias("s"))
-            .select("key", "m.context", "m.start", "m.end", F.col("s.kind").alias("seed"),
-                    F.coalesce("s.value", "m.value").alias("value")))
-    edges = each.groupBy("context", "value").agg(F.max("seed").alias("seed"))
-    seeded = (edges.where("seed is not null").groupBy("context", F.col("seed").alias("kind"))
-              .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds))
+    each = found.select("key", F.explode("mentions").alias("m")).select(
+        "key", "m.start", "m.end", "m.kind", "m.value", F.explode("m.contexts").alias("context"))
+    edges = stored(each.groupBy("context", "value").agg(F.max("kind").alias("kind")), "identifier-contexts")
     sizes = edges.groupBy("context").agg(F.count("*").alias("values"))
-    patterns = seeded.join(sizes, "context").withColumn(
-        "trust", F.col("seeds") / (F.col("values") + 1))
-    for _ in range(rounds - 1):
-        # values without a form take the trust of the best pattern that introduces them
-        unknown = edges.where("seed is null").join(patterns, "context")
-        value = unknown.groupBy("value", "kind").agg(F.max("trust").alias("of_value"))
-        gained = (unknown.join(value, ["value", "kind"]).groupBy("context", "kind")
-                  .agg(F.sum(F.col("of_value")).alias("gained")))
-        patterns = (patterns.join(gained, ["context", "kind"], "left").withColumn(
-            "trust", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / (F.col("values") + 1))
-            .drop("gained"))
-    best = patterns.where(F.col("trust") >= min_trust).groupBy("context").agg(
-        F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
     is_identifier = (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 5) | F.contains("value", F.lit("@"))
-    return (each.where(F.col("seed").isNull() & is_identifier).join(best, "context")
-            .select("key", "kind", "start", "end"))
+    known = (edges.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind")))
+    while True:
+        best = (edges.select("context", "value").join(known, "value").groupBy("context", "kind")
+                .agg(F.count("*").alias("known"))
+                .where(F.col("known") >= min_seeds).join(sizes, "context")
+                .withColumn("trust", F.col("known") / (F.col("values") + 1)).where(F.col("trust") >= min_trust)
+                .groupBy("context").agg(F.max(F.struct("trust", "kind")).alias("best"))
+                .select("context", "best.kind", "best.trust"))
+        best = stored(best, "identifier-patterns")
+        new = stored(edges.where(F.col("kind").isNull() & is_identifier).select("context", "value")
+                     .join(best, "context").groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("best"))
+                     .select("value", "best.kind").join(known, "value", "left_anti"), "identifiers")
+        if new.isEmpty():
+            break
+        known = known.unionByName(new)
+    return (each.where(F.col("kind").isNull() & is_identifier).drop("kind").join(best, "context")
+            .groupBy("key", "start", "end").agg(F.max(F.struct("trust", "kind")).alias("best"))
+            .select("key", "best.kind", "start", "end"))
 
 
 def span_text(spans: Column) -> Column:
@@ -148,19 +202,16 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     empty. Rows are told apart by a key of their own, so repeated rows and ids
     do no harm.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "personal-data")
     text = F.col("row.text")
-    (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                 F.monotonically_increasing_id().alias("key"))
-     .select("key", "row", formal_spans(text).alias("spans"), mentions(text).alias("mentions"))
-     .write.parquet(path))
-    stored = spark.read.parquet(path)
-    more = (discover(stored.select("key", "spans", "mentions")).groupBy("key")
+    found = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                               F.monotonically_increasing_id().alias("key"))
+                   .select("key", "row", formal_spans(text).alias("spans"))
+                   .select("*", mentions(text, F.col("spans")).alias("mentions")), "personal-data")
+    more = (discover(found.select("key", "mentions")).groupBy("key")
             .agg(F.collect_list(F.struct("kind", "start", "end")).alias("more")))
     base = F.transform("spans", lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return (stored.select("key", "row", base.alias("base")).join(more, "key", "left")
+    return (found.select("key", "row", base.alias("base")).join(more, "key", "left")
             .select("row", "base", F.sort_array(F.concat(
                 "base", F.coalesce("more", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
                 .alias("spans")))
@@ -187,17 +238,27 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Columns stay as they are but for ``text`` and, where it exists, ``n_chars``,
     which counts the new text. Of overlapping spans the first one is replaced.
     """
-    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in FORMS])
+    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in FORMS], F.lit(""))  # the last one ends the text
     text = F.col("row.text")
-    by_start = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"])
-                            .otherwise(b["end"] - a["end"]))
-    masked = F.aggregate(
-        by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
-        lambda s, p: F.when(p["start"] < s["at"], s).otherwise(F.struct(
-            p["end"].alias("at"),
-            F.concat(s["done"], F.substring(text, s["at"] + 1, p["start"] - s["at"]),
-                     names[p["kind"]]).alias("done"))),
-        lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    by_start = F.sort_array(F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("before"), s["kind"].alias("kind"))))
+    end = F.array(F.struct(F.length(text).alias("start"), (-F.length(text)).alias("before"),
+                           F.lit(len(FORMS)).alias("kind")))
+
+    def mask(blocks: Column) -> Column:
+        def replace(last: Column, span: Column) -> Column:
+            first = F.floor(last["end"] / CUT).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(span["start"] / CUT).cast("int") - first + 1), "")
+            kept = F.substring(near, last["end"] % CUT + 1, span["start"] - last["end"])
+            return F.when(span["start"] < last["end"], F.struct(last["end"].alias("end"), F.lit("").alias("text"))) \
+                .otherwise(F.struct((-span["before"]).alias("end"), F.concat(
+                    kept, names[span["kind"]]).alias("text")))
+
+        nothing = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+        return F.array_join(F.transform(running(F.concat(by_start, end), nothing, replace, "struct<end:int,text:string>"),
+                                        lambda piece: piece["text"]), "")
+
+    masked = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0)), mask)
     clean = with_personal_data(docs).select("row", F.when(F.size("spans") > 0, masked)
                                             .otherwise(text).alias("masked"))
 

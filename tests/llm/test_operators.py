@@ -197,6 +197,58 @@ def test_contexts_reveal_personal_data(spark):
     assert masked[0] == "please ring my phone [PHONE] soon" and masked[51] is None
 
 
+def expected_finds(text: str) -> str:
+    """Finds by form, worked out with ``re`` and a digit sum."""
+    forms = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+             ("card", r"[0-9]([\x20-]?[0-9])+"), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]")]
+
+    def valid(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c in "0123456789"]
+        if kind == "card":
+            doubled = [sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return {"email": True, "ip": kind == "ip" and all(int(p) < 256 for p in value.split(".")),
+                "phone": 9 <= len(digits) <= 15}[kind]
+
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, form in forms
+                    for m in re.finditer(form, text) if valid(kind, m[0]))
+
+
+def test_finds_by_form_equal_regular_expressions(spark, docs, no_docs):
+    # made up for the test: random mixtures of the parts of identifiers
+    parts = ["4111 1111 1111 1111", "+1 555 010 ", "10.0.0.", "7", "@", "a.b", "-", " ", "é", "😀", "(", ")", ".", "x "]
+    texts = ["".join(random.Random(i).choices(parts, k=i % 40)) for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in contextual_pii.find_personal_data(rows).collect():
+        expected = expected_finds(texts[row.doc_id])
+        assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
+        assert set(filter(None, expected.split(","))) <= set(row.spans.split(","))
+    assert contextual_pii.find_personal_data(no_docs).count() == 0
+    kept = {row.doc_id: row for row in contextual_pii.mask_personal_data(docs).collect()}
+    assert [kept[i].text for i in range(len(ODD_TEXTS))] == ODD_TEXTS and kept[0].ids == "unused"
+
+
+def test_discovered_values_reveal_further_contexts(spark):
+    # made up for the test: reserved example numbers; the second context has no find by form
+    rows = [f"please ring my phone +1 (555) 010-{1000 + i} soon" for i in range(100)]
+    rows += [f"ring my phone 55501{i:05}, or write" for i in range(20)] * 2
+    rows += [f"The   hotline:  55501{i:05}" for i in range(20)]
+    rows += ["Hotline: 5550177777", "room 12 hotline: 5550188888.", "about 5550199999 stars"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    masked = {row.doc_id: row.text for row in contextual_pii.mask_personal_data(docs).collect()}
+    assert [masked[len(rows) - 3 + i] for i in range(3)] == [
+        "Hotline: [PHONE]", "room 12 hotline: [PHONE].", "about 5550199999 stars"]
+
+
+def test_many_numbers_in_one_text(spark):
+    # made up for the test: a table of numbers, and addresses between them
+    text = " ".join(f"row {i} a{i}@b.example" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    expected = " ".join(f"row {i} [EMAIL]" for i in range(20_000))
+    assert [row.text for row in contextual_pii.mask_personal_data(docs).collect()] == [expected] * 2
+
+
 def test_sketches_count_differing_passages(spark):
     texts = [None, "", "One. Two. Three.", "One. Two. Four.", *[
         ".".join(str(random.Random(i).randrange(90)) for i in range(k, k + 300)) for k in (0, 40, 900)]]
