@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aeolus.functions.columns import utc_day
 from aeolus.operators import quality as Q
-from aeolus.plans.workload import Workload
+from aeolus.operators.drift import drift_report, store_summaries
+from aeolus.operators.reshape import conform_weather, explode_daily, silver_mobility_rows
+from aeolus.plans.workload import Workload, bronze_weather
 from aeolus.schemas import (
     CHECK_RESULT,
+    MOBILITY_PCT,
     MOBILITY_UNUSED,
     PARKS,
     RESIDENTIAL,
@@ -26,7 +30,7 @@ from aeolus.schemas import (
     TRANSIT,
     WORKPLACES,
 )
-from aeolus.session import work_root
+from aeolus.session import scratch_path, work_root
 
 log = logging.getLogger(__name__)
 
@@ -254,3 +258,16 @@ def quality_results_history(spark: SparkSession, tables: str,
         checkpoint(w.silver_weather, w.silver_mobility, SILVER_WEATHER_SUITE,
                    SILVER_MOBILITY_SUITE, spark, history, run_id)
     return read_history(spark, history)
+
+
+def layer_drift_report(spark: SparkSession, tables: str, limit: float = 0.2) -> DataFrame:
+    """Silver measures of each landing month beside the month before, to notice shifts within valid ranges."""
+    history = scratch_path(spark, "drift")
+    work = Workload(spark, tables)
+    docs = (bronze_weather(work.weather_docs, carry=("file_modified_at",))
+            .withColumn("run_month", F.trunc(utc_day("file_modified_at"), "month")))
+    days = explode_daily(docs, keep=["latitude", "longitude", "ingestion_time", "run_month"])
+    reports = silver_mobility_rows(work.mobility_reports).withColumn("run_month", F.trunc(utc_day("landed_at"), "month"))
+    store_summaries(conform_weather(days, extra=["run_month"]), SILVER_MEASURES, "silver_weather", history)
+    store_summaries(reports, MOBILITY_PCT, "silver_mobility", history)
+    return drift_report(spark, history, limit)
