@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeolus.operators.merge import latest_by_key, merge_latest
+from aeolus.operators.repeats import split_repeated
 from aeolus.operators.reshape import null_profile, silver_mobility_rows
 from aeolus.plans.weather import GOLD_NAMESPACE, null_counts
 from aeolus.plans.workload import Workload, bronze_mobility
@@ -103,15 +104,11 @@ def mobility_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicates(rows: DataFrame) -> DataFrame:
     """Distinct full rows (nulls equal) that occur more than once, with their count.
 
-    Most rows are unique, so a 64-bit hash of each row is counted first (combined
-    map-side), and only rows whose hash repeats are grouped on every column.
-    Hash collisions only add candidates, never false results.
+    Most rows are unique, so only rows that may repeat are shuffled in full and
+    grouped on every column.
     """
-    columns = rows.columns
-    hashed = rows.withColumn("_h", F.xxhash64(*columns))
-    repeated = hashed.groupBy("_h").count().filter("count > 1").select("_h")
-    return (hashed.join(repeated, "_h", "left_semi").groupBy(*columns)
-            .agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
+    repeated, _ = split_repeated(rows, rows.columns)
+    return repeated.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
 
 
 def mobility_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
