@@ -1,10 +1,10 @@
 """Keyed upserts: keep one winning row per key by a total ordering.
 
-The winner of each key is picked with ``max_by`` over an ordering struct in
-a single aggregation, which combines partially on every task before the
-shuffle, so a key with very many versions doesn't land in one task. Because
-the ordering is total, merging is idempotent and the result does not depend
-on the order in which batches arrive.
+Rows whose key occurs once win as they are. The winner of each other key is
+the greatest struct of its ordering, found in a single aggregation, which
+combines partially on every task before the shuffle, so a key with very many
+versions doesn't land in one task. Because the ordering is total, merging is
+idempotent and the result does not depend on the order in which batches arrive.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeolus.operators.repeats import split_repeated
 from aeolus.sources.layers import read_layer
 
 
@@ -19,13 +20,17 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     """One row per ``keys``: the row whose ``order`` struct is greatest.
 
     Struct ordering compares fields left to right and ranks null below any
-    value, so each field acts as "descending, nulls last" among ties.
+    value, so each field acts as "descending, nulls last" among ties. The
+    columns that ``order`` leaves out settle what is still tied.
     """
-    values = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), ordering).alias("_w"))
-    return picked.select(*[F.col(k) for k in keys],
-                         *[F.col("_w").getField(c).alias(c) for c in values]).select(*df.columns)
+    ranks = {f"_{i}": F.col(o) if isinstance(o, str) else o for i, o in enumerate(order)}
+    fields = {o: f"_{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    others = [c for c in df.columns if c not in keys and c not in fields]
+    repeated, single = split_repeated(df, keys)
+    winner = F.max(F.struct(*[rank.alias(name) for name, rank in ranks.items()], *others))
+    picked = repeated.groupBy(*keys).agg(winner.alias("_w"))
+    return single.unionByName(picked.select(*[
+        F.col(c) if c in keys else F.col("_w").getField(fields.get(c, c)).alias(c) for c in df.columns]))
 
 
 def in_partitions(touched: DataFrame) -> Column:
@@ -59,7 +64,7 @@ def merge_latest(spark, path: str, updates: DataFrame, keys: list[str],
         if parts:
             current = current.where(in_partitions(updates.select(*parts).distinct()))
         merged = current.unionByName(updates)
-    merged = latest_by_key(merged, keys, order)
+    merged = latest_by_key(merged, [*keys, *parts], order)
     if current is not None:
         merged = merged.checkpoint()
     if parts:

@@ -28,7 +28,8 @@ def test_rows_that_occur_once_are_not_grouped(spark):
         repeated, single = split_repeated(rows, ["id"])
         assert 2000 <= repeated.count() < 2100
         latest = latest_by_key(rows, ["id"], ["value"])
-        assert "SortMergeJoin" not in latest._jdf.queryExecution().executedPlan().toString()
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert "LeftAnti" in plan and "SortMergeJoin" not in plan
         assert "SortMergeJoin" not in exact_duplicates(rows)._jdf.queryExecution().executedPlan().toString()
         assert latest.agg(F.count("id"), F.sum("value")).first() == (19000, sum(range(1000, 20000)))
     finally:
