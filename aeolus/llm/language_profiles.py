@@ -138,6 +138,15 @@ def length_class(text: str = "text") -> Column:
     return F.least(F.floor(F.log2(F.length(text))).cast("int"), F.lit(LONG))
 
 
+def lowest_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """The lowest hundredth (``tail``) of rightly predicted texts' scores, by ``lang`` and length class (``size``)."""
+    found = labelled.select("lang", length_class().alias("size"), predict_language(profiles).alias("p"))
+    # wrong predictions count as null; a filter on them would predict every text twice
+    score = F.when(F.col("lang") == F.col("p.lang_pred"), F.col("p.score"))
+    return (found.groupBy("lang", "size").agg(F.percentile_approx(score, 0.01, 10_000).alias("tail"))
+            .where("tail is not null"))
+
+
 def least_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[tuple[str, int], float]:
     """The score from which a text counts as written in a language, by language and length class.
 
@@ -145,10 +154,8 @@ def least_scores(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[t
     labelled texts of the same length have, a quarter of the way up. Where short
     texts score no better than noise, that lowest hundredth itself is the bound.
     """
-    found = labelled.select("lang", length_class().alias("size"), predict_language(profiles).alias("p"))
-    tails = (found.where("lang = p.lang_pred").groupBy("lang", "size")
-             .agg(F.percentile_approx("p.score", 0.01, 10_000).alias("tail")).collect())
-    return {(row["lang"], row["size"]): min(row["tail"], NOISE + (row["tail"] - NOISE) / 4) for row in tails}
+    return {(row["lang"], row["size"]): min(row["tail"], NOISE + (row["tail"] - NOISE) / 4)
+            for row in lowest_scores(labelled, profiles).collect()}
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

@@ -83,8 +83,7 @@ def digest_sets(docs: DataFrame) -> DataFrame:
                 samples.append((shingles[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes())
                 waiting.append(shingles)
                 if len(waiting) == 1000 or len(sizes) == batch.num_rows:
-                    counts += np.bincount((np.concatenate(waiting) % np.uint64(SKETCH)).astype(np.int64),
-                                          minlength=SKETCH).astype(np.uint32)
+                    np.add.at(counts, (np.concatenate(waiting) % np.uint64(SKETCH)).astype(np.int64), np.uint32(1))
                     waiting = []
             none = pa.nulls(batch.num_rows)
             yield pa.RecordBatch.from_arrays(

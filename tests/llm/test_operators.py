@@ -140,6 +140,17 @@ def test_texts_in_unlearned_languages_are_dropped(spark):
     assert not kept & {i for i, text, lang in rows if not lang and len(text) > 12}
 
 
+def test_each_labelled_text_is_predicted_once(spark, capsys):
+    # made up for the test: the last label is wrong, so its text tells nothing about either language
+    rows = [("aeiou lumina", "aa"), ("krstz chvrst", "bb"), ("aeiou lumina", "bb")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    profiles = {lang: language_profiles.text_vector(text) for text, lang in rows[:2]}
+    lowest = language_profiles.lowest_scores(labelled, profiles)
+    lowest.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {(row.lang, row.size): round(row.tail, 5) for row in lowest.collect()} == {("aa", 3): 1, ("bb", 3): 1}
+
+
 def test_grades_tell_bad_texts_apart(spark):
     # made up for the test: "vile" marks harmful texts, "###" poor ones
     marks = {0: " vile", 1: " ### ###", 2: ""}
