@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,17 +81,23 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 300,
     ordered thresholds, so the model is always defined.
     """
     size = 1 << FEATURE_BITS
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = np.concatenate([*features, np.zeros(0, np.int32)]).astype(np.int64)
     above = grades[:, None] > np.arange(GRADES - 1)
     share = (above.sum(0) + 1) / (len(grades) + 2)
-    documents = np.bincount(column, minlength=size)
+    documents, reached = np.zeros(size), np.zeros((GRADES - 1, size))
+    for start in range(0, len(features), 500):  # numbering all features at once takes many times their memory
+        part = features[start:start + 500]
+        column = np.concatenate(part)
+        row = np.repeat(np.arange(start, start + len(part)), [len(f) for f in part])
+        documents += np.bincount(column, minlength=size)
+        for k in range(GRADES - 1):
+            reached[k] += np.bincount(column, above[row, k], size)
     telling = np.zeros(size, bool)
     for k in range(GRADES - 1):
-        excess = np.bincount(column, above[row, k], size) - documents * share[k]
+        excess = reached[k] - documents * share[k]
         telling |= np.abs(excess) > min_deviation * np.sqrt((documents + 1) * share[k] * (1 - share[k]))
-    row, column = row[telling[column]], column[telling[column]]
-    used, column = np.unique(column, return_inverse=True)
+    features = [f[telling[f]] for f in features]
+    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    used, column = np.unique(np.concatenate([*features, np.zeros(0, np.int32)]), return_inverse=True)
     cuts = np.log((1 - share) / share) + 1e-3 * np.arange(GRADES - 1)
     weights, scale, cut_scale = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(GRADES - 1, 1e-8)
     for _ in range(steps if len(grades) else 0):
@@ -140,11 +147,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
     # at most fit_documents rows of two numbers
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("grade", "doc_id", features("text").alias("features")).toArrow())
-    rows = rows.sort_by("doc_id")
-    column = rows["features"].combine_chunks()
-    values, ends = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().to_pylist()])
-    return fit_grades([values[a:b] for a, b in zip(ends[:-1], ends[1:])],
-                      rows["grade"].to_numpy().astype(np.int64))
+    found = []
+    for column in rows["features"].chunks:
+        values, ends = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().to_pylist()])
+        found += [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    order = pc.sort_indices(rows["doc_id"]).to_numpy()
+    return fit_grades([found[i] for i in order], rows["grade"].to_numpy()[order].astype(np.int64))
 
 
 def quality_grade(model: GradeModel, text: str = "text") -> Column:

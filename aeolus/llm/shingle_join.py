@@ -101,29 +101,34 @@ def digest_sets(docs: DataFrame) -> DataFrame:
         "shingle-digests")
 
 
-def frequency_levels(digests: DataFrame) -> np.ndarray:
-    """Rank of each sketch counter from rare to frequent, 0 to 63."""
+def frequency_levels(digests: DataFrame, shingles: int) -> np.ndarray:
+    """Rank of each sketch counter from rare to frequent, 0 to 63.
+
+    ``shingles`` is the sum of all set sizes, from which the mean count follows. So tasks
+    can rank their counters, and only one byte of each comes to the driver.
+    """
+    mean = max(shingles / SKETCH, 1)
+
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(SKETCH // SKETCH_PIECES, np.int64)
         for part in table["counts"]:
             total += np.frombuffer(part.as_buffer(), np.uint32)
-        np.minimum(total, 2 ** 32 - 1, out=total)
-        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.astype(np.uint32).tobytes()], pa.binary())})
+        return pa.table({"piece": table["piece"][:1], "levels": pa.array([ranks(total, mean).tobytes()], pa.binary())})
 
     parts = (digests.where("piece is not null").select("piece", "counts").groupBy("piece")
-             .applyInArrow(add, "piece int, counts binary").orderBy("piece").collect())
-    counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in parts]
-                            or [np.zeros(SKETCH, np.uint32)])
-    return ranks(counts)
+             .applyInArrow(add, "piece int, levels binary").toArrow().sort_by("piece"))
+    levels = np.zeros(SKETCH, np.uint8)
+    for piece, found in zip(np.split(levels, SKETCH_PIECES), parts["levels"]):
+        piece[:] = np.frombuffer(found.as_buffer(), np.uint8)
+    return levels
 
 
-def ranks(counts: np.ndarray) -> np.ndarray:
+def ranks(counts: np.ndarray, mean: float) -> np.ndarray:
     """Up to the mean count in equal steps (0 to 15), then by the excess over its deviation.
 
     Most shingles are in one text only, so a counter's usual count comes from
     chance; even a few texts that share a shingle then lift it over its like.
     """
-    mean = max(counts.mean(), 1)
     excess = np.maximum(counts - mean, 0) / np.sqrt(mean)
     return np.where(counts < mean, 16 * counts / mean,
                     np.minimum(16 + 4 * np.log2(1 + excess), 63)).astype(np.uint8)
@@ -247,9 +252,9 @@ def needed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (with doc_id) and its documents' shingles, without shuffling texts."""
     word = F.floor(F.pmod("doc_id", F.lit(BITMAP)) / 63)
     bits = np.zeros(BITMAP // 63 + 1, np.int64)
-    for row in wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr(
-            f"shiftleft(1L, cast(pmod(pmod(doc_id, {BITMAP}), 63) as int))")).alias("bits")).collect():
-        bits[row["word"]] = row["bits"]
+    found = (wanted.where("doc_id is not null").groupBy(word.alias("word")).agg(F.bit_or(F.expr(
+        f"shiftleft(1L, cast(pmod(pmod(doc_id, {BITMAP}), 63) as int))")).alias("bits")).toArrow())
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -297,9 +302,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     digests = digest_sets(docs)
-    levels = frequency_levels(digests)
     of_docs = digests.where("piece is null")
-    entries = (of_docs.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - PERCENT) // 100
+    shingles = of_docs.agg(F.sum("n_shingles")).first()[0] or 0
+    levels = frequency_levels(digests, shingles)
+    entries = shingles * (100 - PERCENT) // 100
     owners = (of_docs.where("n_shingles > 0").groupBy("set_id")
               .agg(F.min("doc_id").alias("owner"), F.any_value("sample").alias("sample"),
                    F.count("*").alias("copies")))

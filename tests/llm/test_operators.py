@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeolus.llm import (
@@ -151,6 +153,35 @@ def test_each_labelled_text_is_predicted_once(spark, capsys):
     assert {(row.lang, row.size): round(row.tail, 5) for row in lowest.collect()} == {("aa", 3): 1, ("bb", 3): 1}
 
 
+def peak_bytes(work) -> int:
+    """The most memory that this process took for a call of ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_fitting_grades_takes_little_more_memory_than_the_features():
+    pick = np.random.default_rng(5)
+    features = [pick.integers(0, 1 << quality_grades.FEATURE_BITS, 1000, np.int32) for _ in range(10_000)]
+    grades = pick.integers(0, 3, len(features))
+    assert peak_bytes(lambda: quality_grades.fit_grades(features, grades, steps=1)) < 10_000 * 1000 * 4
+
+
+def test_shingle_frequencies_are_ranked_by_the_tasks(spark, docs):
+    digests = shingle_join.digest_sets(docs)
+    sizes = [row.n_shingles for row in digests.where("piece is null").collect()]
+    levels = []
+    assert peak_bytes(lambda: levels.append(shingle_join.frequency_levels(digests, sum(sizes)))
+                      ) < 6 * shingle_join.SKETCH
+    counts = np.zeros(shingle_join.SKETCH, np.int64)
+    for shingles in shingle_join.shingle_sets(pa.array(ODD_TEXTS)):
+        np.add.at(counts, (shingles % np.uint64(shingle_join.SKETCH)).astype(np.int64), 1)
+    assert (levels[0] == shingle_join.ranks(counts, max(counts.mean(), 1))).all()
+
+
 def test_grades_tell_bad_texts_apart(spark):
     # made up for the test: "vile" marks harmful texts, "###" poor ones
     marks = {0: " vile", 1: " ### ###", 2: ""}
